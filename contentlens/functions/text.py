@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, StringType
 
 from contentlens.functions.columns import WHITESPACE_CLASS, col, collapse_whitespace
 
@@ -41,25 +42,35 @@ def parse_mail_date(header: str | Column) -> Column:
     return F.coalesce(with_seconds, without_seconds)
 
 
-@pandas_udf("string")
-def unescape_html(texts: pd.Series) -> pd.Series:
-    """Decode named and numeric HTML character references (HTML5 rules)."""
-    return texts.map(lambda t: html.unescape(t) if isinstance(t, str) and "&" in t else t)
+def _python_helpers():
+    """Per-row helpers defined locally so they are shipped to executors by value,
+    without requiring this package to be installed there."""
 
+    def unescape(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: html.unescape(t) if isinstance(t, str) and "&" in t else t)
 
-def _is_object(text: object) -> bool | None:
-    if not isinstance(text, str):
-        return None
-    try:
-        return isinstance(json.loads(text), dict)
-    except ValueError:
-        return False
+    def json_object(texts: pd.Series) -> pd.Series:
+        def check(text):
+            if not isinstance(text, str):
+                return None
+            try:
+                return isinstance(json.loads(text), dict)
+            except ValueError:
+                return False
+        return texts.map(check)
 
+    return unescape, json_object
 
-@pandas_udf("boolean")
-def is_json_object(texts: pd.Series) -> pd.Series:
-    """True when the whole text is one valid JSON object."""
-    return texts.map(_is_object)
+
+_unescape, _json_object = _python_helpers()
+
+# Decode named and numeric HTML character references (HTML5 rules). Marked
+# nondeterministic only so the optimizer never copies this Python call into
+# pushed-down filters; each page is decoded exactly once per plan.
+unescape_html = pandas_udf(_unescape, StringType()).asNondeterministic()
+
+# True when the whole text is one valid JSON object.
+is_json_object = pandas_udf(_json_object, BooleanType())
 
 
 def strip_markup(html_col: str | Column) -> Column:

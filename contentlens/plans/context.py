@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens import rules
-from contentlens.operators import attribution, content, events, traffic
+from contentlens.operators import (
+    attribution,
+    content,
+    events,
+    freshness,
+    funnels,
+    keywords,
+    leads,
+    marts,
+    mql,
+    ranges,
+    search,
+    traffic,
+    velocity,
+)
 from contentlens.sources import tables
 
 
@@ -140,3 +154,266 @@ class Reports:
     @cached_property
     def ai_funnel(self) -> DataFrame:
         return attribution.ai_funnel(self.ai_region_monthly, self.ai_top_pages, self.brands_with_events)
+
+    # -- search opportunities --------------------------------------------------
+    @cached_property
+    def gap_candidates(self) -> DataFrame:
+        return search.gap_candidates(self.search, self.axis)
+
+    @cached_property
+    def query_opportunities(self) -> DataFrame:
+        return search.query_opportunities(self.search)
+
+    @cached_property
+    def page_queries(self) -> DataFrame:
+        return search.page_queries(self.search)
+
+    @cached_property
+    def diagnose_pages(self) -> DataFrame:
+        return search.diagnose_pages(self.page_queries)
+
+    @cached_property
+    def ranked_actions(self) -> DataFrame:
+        return search.ranked_actions(self.search, self.axis)
+
+    @cached_property
+    def optimization_actions(self) -> DataFrame:
+        return search.optimization_actions(self.ranked_actions)
+
+    @cached_property
+    def uplift_inventory(self) -> DataFrame:
+        return search.uplift_inventory(self.ranked_actions, self.brands_with_events)
+
+    # -- v1 market marts ---------------------------------------------------------
+    @cached_property
+    def market_traffic(self) -> DataFrame:
+        return marts.market_traffic(self.event_fact, self.site)
+
+    @cached_property
+    def market_pages(self) -> DataFrame:
+        return marts.market_pages(self.event_fact, self.search)
+
+    @cached_property
+    def market_categories(self) -> DataFrame:
+        return marts.market_categories(self.market_pages)
+
+    @cached_property
+    def market_top_pages(self) -> DataFrame:
+        return marts.market_top_pages(self.market_pages)
+
+    @cached_property
+    def ai_referrals(self) -> DataFrame:
+        return marts.ai_referrals(self.event_fact)
+
+    @cached_property
+    def ai_referral_totals(self) -> DataFrame:
+        return marts.ai_referral_totals(self.ai_referrals)
+
+    @cached_property
+    def mart_slice(self) -> DataFrame:
+        return marts.mart_slice(self.market_top_pages)
+
+    # -- leads and MQLs ----------------------------------------------------------
+    @cached_property
+    def leads(self) -> DataFrame:
+        return leads.inbound_leads(self.table("form_messages"), self.brands, self.as_of)
+
+    @cached_property
+    def lead_asset_types(self) -> DataFrame:
+        return leads.lead_asset_types(self.leads)
+
+    @cached_property
+    def lead_segments(self) -> DataFrame:
+        return leads.lead_segments(self.leads, self.brands)
+
+    @cached_property
+    def leads_by_type(self) -> DataFrame:
+        return leads.leads_by_type(self.lead_asset_types)
+
+    @cached_property
+    def leads_by_month(self) -> DataFrame:
+        return leads.leads_by_month(self.leads)
+
+    @cached_property
+    def recent_leads(self) -> DataFrame:
+        return leads.recent_leads(self.leads)
+
+    @cached_property
+    def located_sheets(self) -> DataFrame:
+        return mql.locate_headers(self.table("tracker_export"))
+
+    @cached_property
+    def tracker_header_map(self) -> DataFrame:
+        return mql.tracker_header_map(self.located_sheets)
+
+    @cached_property
+    def mqls(self) -> DataFrame:
+        return mql.mql_records(mql.tracker_records(self.located_sheets), self.leads, self.as_of)
+
+    @cached_property
+    def mql_summary(self) -> DataFrame:
+        return mql.mql_summary(self.mqls)
+
+    @cached_property
+    def mql_roster(self) -> DataFrame:
+        return funnels.mql_roster(self.mqls)
+
+    @cached_property
+    def top_lead_assets(self) -> DataFrame:
+        return leads.top_lead_assets(self.leads, self.mql_summary)
+
+    @cached_property
+    def asset_funnel(self) -> DataFrame:
+        return funnels.asset_funnel(self.top_lead_assets)
+
+    @cached_property
+    def lead_funnel(self) -> DataFrame:
+        return funnels.lead_funnel(self.monthly_overview, self.leads, self.mqls, self.mql_summary, self.brands)
+
+    @cached_property
+    def windowed_funnel(self) -> DataFrame:
+        return funnels.windowed_funnel(self.market_traffic, self.leads, self.mqls, self.brands,
+                                       rules.FUNNEL_START, rules.FUNNEL_END)
+
+    # -- date ranges ---------------------------------------------------------------
+    @cached_property
+    def month_weights(self) -> DataFrame:
+        return ranges.month_weights(self.daily, self.range_start, self.range_end)
+
+    @cached_property
+    def range_monthly_traffic(self) -> DataFrame:
+        return ranges.range_monthly_traffic(self.monthly, self.month_weights)
+
+    @cached_property
+    def spread_months_to_days(self) -> DataFrame:
+        return ranges.spread_months_to_days(self.monthly)
+
+    @cached_property
+    def range_trend(self) -> DataFrame:
+        return ranges.range_trend(self.daily, self.ai_daily, self.range_start, self.range_end)
+
+    @cached_property
+    def range_totals(self) -> DataFrame:
+        return ranges.range_totals(self.daily, self.ai_daily, self.range_start, self.range_end)
+
+    @cached_property
+    def range_regions(self) -> DataFrame:
+        return ranges.range_regions(self.daily, self.range_start, self.range_end)
+
+    @cached_property
+    def range_categories(self) -> DataFrame:
+        return ranges.range_categories(self.category_monthly, self.month_weights)
+
+    @cached_property
+    def range_ai_categories(self) -> DataFrame:
+        return ranges.range_ai_categories(self.ai_category_monthly, self.month_weights)
+
+    @cached_property
+    def range_ai_share(self) -> DataFrame:
+        return ranges.range_ai_share(self.ai_daily, self.range_start, self.range_end)
+
+    @cached_property
+    def range_top_pages(self) -> DataFrame:
+        return ranges.range_top_pages(self.top_pages, self.month_weights)
+
+    @cached_property
+    def range_opportunities(self) -> DataFrame:
+        return ranges.range_opportunities(self.gap_candidates, self.month_weights)
+
+    @cached_property
+    def slice_presets(self) -> DataFrame:
+        return ranges.slice_presets(self.daily, self.axis)
+
+    # -- growth planning -------------------------------------------------------------
+    @cached_property
+    def organic_monthly(self) -> DataFrame:
+        return velocity.organic_monthly(self.event_fact, self.axis)
+
+    @cached_property
+    def article_yield(self) -> DataFrame:
+        return velocity.article_yield(self.event_fact, self.brands_with_events)
+
+    @cached_property
+    def organic_baseline(self) -> DataFrame:
+        return velocity.organic_baseline(self.organic_monthly, self.axis)
+
+    @cached_property
+    def conversion_rates(self) -> DataFrame:
+        return velocity.conversion_rates(self.monthly, self.leads, self.mqls, self.axis, self.brands)
+
+    @cached_property
+    def velocity_inputs(self) -> DataFrame:
+        return velocity.velocity_inputs(self.brands_with_events, self.organic_baseline, self.article_yield,
+                                        self.uplift_inventory, self.conversion_rates, self.optimization_actions)
+
+    @cached_property
+    def scenario_presets(self) -> tuple[rules.Scenario, ...]:
+        return velocity.load_scenarios(self.scenarios)
+
+    @cached_property
+    def velocity_plan(self) -> DataFrame:
+        return velocity.velocity_plan(self.velocity_inputs, self.scenario_presets)
+
+    @cached_property
+    def velocity_forecast(self) -> DataFrame:
+        return velocity.velocity_forecast(self.velocity_plan, self.organic_monthly, self.axis)
+
+    @cached_property
+    def lead_lift(self) -> DataFrame:
+        return velocity.lead_lift(self.velocity_plan, self.velocity_inputs)
+
+    # -- keyword research ----------------------------------------------------------------
+    @cached_property
+    def keyword_requests(self) -> DataFrame:
+        return self.table("keyword_requests")
+
+    @cached_property
+    def seo_items(self) -> DataFrame:
+        return keywords.seo_items(self.table("seo_responses"))
+
+    @cached_property
+    def page_text(self) -> DataFrame:
+        return keywords.page_text(self.table("crawled_pages"))
+
+    @cached_property
+    def keyword_metrics(self) -> DataFrame:
+        return keywords.keyword_metrics(self.keyword_requests, self.seo_items)
+
+    @cached_property
+    def serp_top(self) -> DataFrame:
+        return keywords.serp_top(self.keyword_requests, self.seo_items)
+
+    @cached_property
+    def serp_backlinks(self) -> DataFrame:
+        return keywords.serp_backlinks(self.serp_top, self.seo_items)
+
+    @cached_property
+    def backlinks_needed(self) -> DataFrame:
+        return keywords.backlinks_needed(self.keyword_requests, self.serp_backlinks)
+
+    @cached_property
+    def backlink_opportunities(self) -> DataFrame:
+        return keywords.backlink_opportunities(self.serp_top, self.seo_items)
+
+    @cached_property
+    def competitor_corpus(self) -> DataFrame:
+        return keywords.competitor_corpus(self.keyword_requests, self.serp_top, self.page_text)
+
+    @cached_property
+    def content_term_gap(self) -> DataFrame:
+        return keywords.content_term_gap(self.competitor_corpus)
+
+    @cached_property
+    def gap_review_parse(self) -> DataFrame:
+        return keywords.gap_review_parse(self.table("gap_reviews"))
+
+    @cached_property
+    def keyword_report(self) -> DataFrame:
+        return keywords.keyword_report(self.keyword_requests, self.keyword_metrics, self.backlinks_needed,
+                                       self.serp_top, self.competitor_corpus, self.backlink_opportunities,
+                                       self.content_term_gap, self.gap_review_parse, self.page_text)
+
+    # -- operations -------------------------------------------------------------------------
+    @cached_property
+    def feed_freshness(self) -> DataFrame:
+        return freshness.feed_freshness(self.table("load_log"), self.as_of)

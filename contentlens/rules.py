@@ -203,6 +203,9 @@ STALE_AFTER_HOURS = 30
 # Date range used by the range reports when none is given.
 RANGE_START = date(2026, 2, 10)
 RANGE_END = date(2026, 4, 20)
+# Month range of the v1 windowed funnel when none is given (months inclusive).
+FUNNEL_START = date(2026, 2, 1)
+FUNNEL_END = date(2026, 5, 1)
 # A range with at most this many observed days is trended by day, else by month.
 DAILY_TREND_MAX_DAYS = 62
 
