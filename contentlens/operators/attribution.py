@@ -122,8 +122,9 @@ def ai_top_pages(attributed: DataFrame, k: int = rules.AI_TOP_PAGES_K) -> DataFr
     main = hits.groupBy("brand", "path").agg(
         F.min_by("assistant", F.struct((-F.col("hits")).alias("neg_hits"), F.col("assistant"))).alias("assistant"))
     w = Window.partitionBy("brand").orderBy(F.desc("sessions"), F.asc_nulls_first("path"))
-    ranked = (per_path.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-              .join(main, ["brand", "path"], "left"))
+    top = per_path.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    main = main.withColumnRenamed("brand", "m_brand").withColumnRenamed("path", "m_path")
+    ranked = top.join(main, (top["brand"] == main["m_brand"]) & top["path"].eqNullSafe(main["m_path"]), "left")
     shown = F.when(F.col("path").isNull() | (F.col("path") == ""), F.lit("/")).otherwise(F.col("path"))
     return ranked.select("brand", "rank", shown.alias("path"), F.col("sessions").cast("bigint"),
                          F.col("conversions").cast("bigint"), "assistant")
