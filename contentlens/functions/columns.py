@@ -110,10 +110,11 @@ def asset_type(description: str | Column, keywords=rules.ASSET_TYPE_KEYWORDS) ->
 
 
 def round_half_even(x: str | Column, digits: int = 0) -> Column:
-    """Round a double half to even as Python's ``round`` does on binary values.
+    """Round a double half to even at ``digits`` decimals: ``bround(x * 10^digits) / 10^digits``.
 
-    Scaling first makes near-ties such as 2.675 (stored as 2.67499...) round
-    down, like Python, instead of rounding the shortest decimal text.
+    The scaled value is rounded as a double, so a product that lands exactly on
+    a tie (2.675 * 100 is 267.5 in binary floating point) rounds to even; the
+    division returns the double nearest to the decimal result.
     """
     v = col(x).cast("double")
     if digits == 0:
