@@ -119,17 +119,21 @@ def backlinks_needed(requests: DataFrame, backlinks: DataFrame) -> DataFrame:
 
 def backlink_opportunities(serp: DataFrame, items: DataFrame, competitors: int = rules.BACKLINK_COMPETITORS,
                            k: int = rules.BACKLINK_TOP_K) -> DataFrame:
-    """The ``k`` strongest live referring domains of each of the first results."""
+    """The ``k`` strongest live referring domains of each of the first results.
+
+    ``position`` numbers a competitor's referring domains from 1 by rank
+    (descending), then domain.
+    """
     comps = serp.where((F.col("position") <= competitors) & F.col("url").isNotNull()).select(
         "request_id", "position", F.col("url").alias("competitor"), F.col("domain").alias("competitor_domain"),
         F.concat(F.col("request_id"), F.lit("|"), F.col("url")).alias("request_key"))
     refs = items.where((F.col("endpoint") == REFERRERS_ENDPOINT) & F.col("item_no").isNotNull()
                        & ~F.coalesce(F.col("is_lost"), F.lit(False)))
     joined = comps.join(refs.select("request_key", "domain", "rank", "backlinks", "first_seen"), "request_key")
-    w = Window.partitionBy("request_id", "position").orderBy(F.desc("rank"), F.asc("domain"))
+    w = Window.partitionBy("request_id", "competitor").orderBy(F.desc("rank"), F.asc("domain"))
     top = joined.withColumn("n", F.row_number().over(w)).where(F.col("n") <= k)
-    return top.select("request_id", "competitor", "competitor_domain", "position", "domain", "rank",
-                      "backlinks", "first_seen")
+    return top.select("request_id", "competitor", "competitor_domain", F.col("n").cast("int").alias("position"),
+                      "domain", "rank", "backlinks", "first_seen")
 
 
 def page_text(pages: DataFrame, max_chars: int = rules.PAGE_TEXT_CHARS) -> DataFrame:
@@ -239,7 +243,7 @@ def keyword_records(report: DataFrame, serp: DataFrame, backlinks: DataFrame, op
                .groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(
                    "position", "rank", "title", "url", "domain", "referring_domains", "backlinks"))).alias("serp")))
     opps = opportunities.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(
-        "position", "competitor", "competitor_domain", "domain", "rank", "backlinks", "first_seen")))
+        "competitor", "position", "competitor_domain", "domain", "rank", "backlinks", "first_seen")))
         .alias("backlink_opportunities"))
     terms = gap_terms.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "term", "competitors"))).alias("gap_terms_list"))
