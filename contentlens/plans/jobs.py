@@ -72,8 +72,7 @@ def refresh_traffic_marts(spark: SparkSession, tables_dir: str, target_dir: str
     reports.replace("event_fact", materialize(reports.event_fact))
     counts = []
     for mart, report in MART_TABLES:
-        path = f"{root}/{mart}"
-        replace_table(getattr(reports, report), path)
+        path = replace_table(getattr(reports, report), f"{root}/{mart}")
         counts.append(spark.read.parquet(path).select(F.lit(mart).alias("mart"),
                                                       F.count(F.lit(1)).alias("rows_written")))
     out = counts[0]
@@ -107,8 +106,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
         try:
             frame = _section_frame(reports, section)
             frame = frame.join(inbound if section in LEAD_SECTIONS else brands.select("brand"), "brand", "left_semi")
-            path = f"{root}/sections/{section}"
-            replace_table(frame, path)
+            path = replace_table(frame, f"{root}/sections/{section}")
             stored[section] = spark.read.parquet(path)
         except Exception as exc:  # a failing section must not fail the refresh
             errors[section] = f"{type(exc).__name__}: {exc}"[:500]
@@ -137,7 +135,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
         documents = documents.join(body, "brand", "left")
     error_list = F.array(*[F.struct(F.lit(k).alias("section"), F.lit(v).alias("error")) for k, v in errors.items()])
     documents = documents.withColumn("errors", error_list)
-    documents.write.mode("overwrite").json(f"{root}/documents")
+    VersionedTable(spark, f"{root}/documents").write(documents, fmt="json")
     return summary
 
 
@@ -149,8 +147,8 @@ def sync_mqls(spark: SparkSession, tables_dir: str, target_dir: str | None = Non
     replace_table(mql_ops.sheets_without_header(reports.located_sheets), f"{root}/sheet_errors")
     table = VersionedTable(spark, f"{root}/records")
     merged = upsert_by_key(table.read(), reports.mqls, ["brand", "email"], preserve=("created_at",))
-    version = table.write(merged)
-    return spark.read.parquet(table.path(version)).select(*mql_ops.MQL_COLUMNS)
+    path = table.write(merged)
+    return spark.read.parquet(path).select(*mql_ops.MQL_COLUMNS)
 
 
 def lead_ingest(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -171,5 +169,5 @@ def store_keyword_records(spark: SparkSession, tables_dir: str, target_dir: str
     reports.replace("page_text", materialize(reports.page_text))
     records = keyword_records(reports.keyword_report, reports.serp_top, reports.serp_backlinks,
                               reports.backlink_opportunities, reports.content_term_gap, reports.gap_review_parse)
-    records.write.mode("overwrite").json(f"{root}/records")
+    VersionedTable(spark, f"{root}/records").write(records, fmt="json")
     return reports.keyword_report

@@ -1,16 +1,20 @@
-"""Table sinks: whole-table replacement and keyed upserts into versioned tables.
-
-Plain Parquet has no MERGE, so an upsert reads the current version, reduces
-old and new rows to one per key with an aggregate (``max_by``/``min_by``,
-which combine partially on the map side), and writes the result as a new
-version folder ``v=<n>``. A version counts only once its ``_SUCCESS`` marker
-exists, so a failed write is never read, and the version being read is never
-overwritten. Naming a version after a stream batch id makes a replay rewrite
-the same version from the same base, which keeps replays idempotent.
+"""Table sinks: versioned tables, whole-table replacement and keyed upserts.
+
+Plain Parquet has no MERGE or atomic replace, so every stored table is a
+folder of versions ``<root>/v=<n>_<token>``. A write always goes to a new,
+uniquely named version folder and never touches existing files; readers take
+the newest version whose ``_SUCCESS`` marker exists, so a failed write is
+never read. Replacing a table is writing a new complete version; an upsert
+reads the current version, reduces old and new rows to one per key with an
+aggregate (``max_by``/``min_by``, combined partially on the map side) and
+writes the result as the next version. Naming a version after a stream batch
+id makes a replayed batch produce an equivalent version from the same base,
+so replays are idempotent. Pruning old versions is left to retention policy.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,13 +59,14 @@ def upsert_by_key(current: DataFrame | None, incoming: DataFrame, keys: Sequence
 
 
 class VersionedTable:
-    """A Parquet table stored as complete versions ``<root>/v=<n>``."""
+    """A Parquet table stored as versions ``<root>/v=<n>_<token>``; only ever added to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def _listing(self) -> list[tuple[int, int, str, bool]]:
+        """(version, modification time, folder, complete) of every version folder."""
         fs, root = _hadoop_path(self.spark, self.root)
         if not fs.exists(root):
             return []
@@ -74,32 +74,48 @@ class VersionedTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[2:]))
+            number = name[2:].split("_", 1)[0]
+            if not (name.startswith("v=") and number.isdigit()):
+                continue
+            complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(number), int(status.getModificationTime()), name, complete))
         return sorted(found)
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v in self.versions() if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, schema: StructType | None = None, before: int | None = None) -> DataFrame | None:
-        """The latest complete version (older than ``before`` if given), or None."""
-        version = self.latest_version(before)
-        if version is None:
+    def versions(self) -> list[int]:
+        """Numbers of the complete versions, ascending."""
+        return sorted({v for v, _, _, ok in self._listing() if ok})
+
+    def current_path(self, before: int | None = None) -> str | None:
+        """Folder of the newest complete version (older than ``before`` if given)."""
+        done = [(v, t, name) for v, t, name, ok in self._listing() if ok and (before is None or v < before)]
+        return f"{self.root}/{max(done)[2]}" if done else None
+
+    def read(self, schema: StructType | None = None, before: int | None = None,
+             fmt: str = "parquet") -> DataFrame | None:
+        """The newest complete version (older than ``before`` if given), or None."""
+        path = self.current_path(before)
+        if path is None:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(version))
+        return reader.format(fmt).load(path)
 
-    def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as ``version`` (default: next after the latest) and return it."""
+    def write(self, df: DataFrame, version: int | None = None, fmt: str = "parquet") -> str:
+        """Write ``df`` as a new version folder (default number: one above any existing) and return its path."""
         if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self.path(version))
-        return version
+            listing = self._listing()
+            version = max(v for v, _, _, _ in listing) + 1 if listing else 0
+        path = f"{self.root}/v={version}_{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").format(fmt).save(path)
+        return path
+
+
+def replace_table(df: DataFrame, root: str) -> str:
+    """Make ``df`` the whole content of the table at ``root`` (a new version); returns its folder."""
+    return VersionedTable(df.sparkSession, root).write(df)
+
+
+def read_table_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """Current content of a table written with :func:`replace_table`."""
+    return VersionedTable(spark, root).read()
