@@ -54,6 +54,9 @@ def ingest_leads(spark: SparkSession, source: str, brands: DataFrame, table_root
     folder, pattern = stream_location(spark, source)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
+    else:
+        # Export drops often land in dated subfolders; pick up files at any depth.
+        reader = reader.option("recursiveFileLookup", "true")
     stream = reader.parquet(folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
