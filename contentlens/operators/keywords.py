@@ -40,6 +40,8 @@ def seo_items(responses: DataFrame) -> DataFrame:
 
     The latest response that parses with envelope and first-task status 20000
     is used; if none does, the latest one, which yields a single error row.
+    Equal fetch times are broken by a hash of the body, so the raw body never
+    travels through the aggregation.
     """
     parsed = responses.select(
         "endpoint", "request_key", "fetched_at", "body",
@@ -53,13 +55,13 @@ def seo_items(responses: DataFrame) -> DataFrame:
              .when(F.coalesce(F.col("r.status_code") != rules.SEO_OK_STATUS, F.lit(True)), F.col("r.status_message"))
              .otherwise(first_task["status_message"]))
     scored = parsed.select(
-        "endpoint", "request_key", "fetched_at", "body",
+        "endpoint", "request_key", "fetched_at", F.xxhash64("body").alias("body_hash"),
         F.coalesce(ok, F.lit(False)).alias("ok"),
         F.when(~F.coalesce(ok, F.lit(False)), error).alias("error"),
         F.get(first_task["result"], 0)["items"].alias("items"),
     )
     chosen = scored.groupBy("endpoint", "request_key").agg(
-        F.max_by(F.struct("ok", "error", "items"), F.struct("ok", "fetched_at", "body")).alias("c"))
+        F.max_by(F.struct("ok", "error", "items"), F.struct("ok", "fetched_at", "body_hash")).alias("c"))
     good = (chosen.where(F.col("c.ok"))
             .select("endpoint", "request_key", F.posexplode("c.items").alias("pos", "item"))
             .select("endpoint", "request_key", (F.col("pos") + 1).cast("int").alias("item_no"),

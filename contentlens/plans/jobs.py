@@ -96,8 +96,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
     """
     root = _target(spark, tables_dir, target_dir, "dashboard")
     reports = Reports(spark, tables_dir)
-    reports.replace("event_fact", materialize(reports.event_fact))
-    reports.replace("attributed", materialize(reports.attributed))
+    for fact in ("event_fact", "attributed", "search", "leads", "mqls", "ranked_actions"):
+        reports.replace(fact, materialize(getattr(reports, fact)))
     brands = reports.brands.select("brand", "label", "domain", "inbound")
     inbound = brands.where(F.col("inbound")).select("brand")
     stored: dict[str, DataFrame] = {}
@@ -108,6 +108,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
             frame = frame.join(inbound if section in LEAD_SECTIONS else brands.select("brand"), "brand", "left_semi")
             path = replace_table(frame, f"{root}/sections/{section}")
             stored[section] = spark.read.parquet(path)
+            # Later sections build on this one: read the stored result instead of recomputing it.
+            reports.replace(SECTION_SOURCES.get(section, section), stored[section])
         except Exception as exc:  # a failing section must not fail the refresh
             errors[section] = f"{type(exc).__name__}: {exc}"[:500]
             traceback.print_exc()
