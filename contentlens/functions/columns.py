@@ -26,8 +26,14 @@ def col(c: str | Column) -> Column:
 
 
 def event_param(params: str | Column, key: str) -> Column:
-    """Value struct of the first event parameter named ``key``, in array order."""
-    return F.get(F.filter(col(params), lambda p: p["key"] == F.lit(key)), 0)["value"]
+    """Value struct of the first event parameter named ``key``, in array order.
+
+    ``array_position`` over the extracted key array finds the first match
+    (0 when there is none, so ``get`` at -1 yields null); unlike a lambda
+    ``filter`` it stays inside whole-stage code generation.
+    """
+    p = col(params)
+    return F.get(p, F.array_position(p["key"], F.lit(key)) - F.lit(1))["value"]
 
 
 def strip_host(url: str | Column) -> Column:
