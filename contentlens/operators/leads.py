@@ -60,7 +60,8 @@ def parse_leads(mail: DataFrame) -> DataFrame:
     head = F.regexp_extract(F.col("body"), r"(?s)^(.*) - (.*)$", 1)
     tail = F.regexp_extract(F.col("body"), r"(?s)^(.*) - (.*)$", 2)
     candidate = F.lower(trim_whitespace(tail))
-    email_rx = "(?U)" + rules.LEAD_EMAIL_REGEX
+    # White space in the address rule means Python's str.isspace(), control separators included.
+    email_rx = rules.LEAD_EMAIL_REGEX.replace(r"\s", WHITESPACE_CLASS[1:-1])
     valid = F.col("has_sep") & candidate.rlike(email_rx)
     parts = parts.select(
         "*",
