@@ -256,4 +256,9 @@ organic_months AS (
     SELECT brand, region, month, count(DISTINCT session) AS sessions
     FROM facts WHERE lower(medium) = 'organic' GROUP BY ALL) o
     ON o.brand = a.brand AND o.region = r.region AND o.month = a.month
+),
+month_units AS (
+  SELECT brand, month, count(*) * (377580 // day(last_day(month))) AS units
+  FROM (SELECT brand, date_trunc('month', date)::DATE AS month FROM range_days)
+  GROUP BY brand, month
 )
