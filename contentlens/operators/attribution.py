@@ -115,19 +115,21 @@ def ai_top_pages(attributed: DataFrame, k: int = rules.AI_TOP_PAGES_K) -> DataFr
     The main assistant has the most hits on the path, the least name on ties.
     Null and empty paths rank as separate groups and are shown as '/'.
     """
-    per_path = attributed.groupBy("brand", "path").agg(
+    # A labelled session carries one assistant, so per-assistant distinct sessions
+    # add up to the path's distinct sessions: one aggregate serves both measures.
+    per_label = attributed.groupBy("brand", "path", "assistant").agg(
+        F.count(F.lit(1)).alias("hits"),
         F.count_distinct("session").alias("sessions"),
         F.count_if(F.col("event_name").isin(*rules.V2_CONVERSION_EVENTS)).alias("conversions"))
-    hits = attributed.groupBy("brand", "path", "assistant").agg(F.count(F.lit(1)).alias("hits"))
-    main = hits.groupBy("brand", "path").agg(
+    per_path = per_label.groupBy("brand", "path").agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum("conversions").alias("conversions"),
         F.min_by("assistant", F.struct((-F.col("hits")).alias("neg_hits"), F.col("assistant"))).alias("assistant"))
     w = Window.partitionBy("brand").orderBy(F.desc("sessions"), F.asc_nulls_first("path"))
     top = per_path.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    main = main.withColumnRenamed("brand", "m_brand").withColumnRenamed("path", "m_path")
-    ranked = top.join(main, (top["brand"] == main["m_brand"]) & top["path"].eqNullSafe(main["m_path"]), "left")
     shown = F.when(F.col("path").isNull() | (F.col("path") == ""), F.lit("/")).otherwise(F.col("path"))
-    return ranked.select("brand", "rank", shown.alias("path"), F.col("sessions").cast("bigint"),
-                         F.col("conversions").cast("bigint"), "assistant")
+    return top.select("brand", "rank", shown.alias("path"), F.col("sessions").cast("bigint"),
+                      F.col("conversions").cast("bigint"), "assistant")
 
 
 def ai_funnel(region_monthly: DataFrame, top_pages: DataFrame, brands_with_events: DataFrame) -> DataFrame:
