@@ -144,20 +144,27 @@ def page_text(pages: DataFrame, max_chars: int = rules.PAGE_TEXT_CHARS) -> DataF
     return pages.select("url", text.alias("text")).withColumn("chars", F.length("text").cast("int"))
 
 
-def competitor_corpus(requests: DataFrame, serp: DataFrame, texts: DataFrame,
-                      k: int = rules.COMPETITOR_PAGES, chars: int = rules.COMPETITOR_TEXT_CHARS) -> DataFrame:
-    """Our page's text (position 0) and the non-empty texts of the first ``k`` results."""
-    cut = texts.select("url", F.substring("text", 1, chars).alias("cut"))
-    ours = (active_requests(requests).select("request_id", F.col("target_url").alias("url"))
-            .join(cut, "url", "left")
-            .select("request_id", F.lit("ours").alias("role"), F.lit(0).alias("position"), "url",
-                    F.coalesce(F.col("cut"), F.lit("")).alias("text")))
-    theirs = (serp.where(F.col("position") <= k).select("request_id", "position", "url")
-              .join(cut, "url")
-              .where(F.col("cut") != "")
-              .select("request_id", F.lit("competitor").alias("role"), F.col("position").cast("int"), "url",
-                      F.col("cut").alias("text")))
-    return ours.unionByName(theirs)
+def request_pages(requests: DataFrame, serp: DataFrame, texts: DataFrame,
+                  k: int = rules.COMPETITOR_PAGES) -> DataFrame:
+    """Per non-blank request: our target page (position 0) and its first ``k`` results,
+    with their page text and length (null when the url is null or not crawled).
+
+    The page list is built first and joined to the page texts once, so the
+    text extraction runs once per plan however many reports read these rows.
+    """
+    ours = active_requests(requests).select("request_id", F.lit("ours").alias("role"),
+                                            F.lit(0).alias("position"), F.col("target_url").alias("url"))
+    theirs = serp.where(F.col("position") <= k).select(
+        "request_id", F.lit("competitor").alias("role"), F.col("position").cast("int").alias("position"), "url")
+    return ours.unionByName(theirs).join(texts.select("url", "text", "chars"), "url", "left")
+
+
+def competitor_corpus(pages: DataFrame, chars: int = rules.COMPETITOR_TEXT_CHARS) -> DataFrame:
+    """Our page's text (position 0, '' when missing) and the non-empty texts of the results."""
+    cut = F.coalesce(F.substring("text", 1, chars), F.lit(""))
+    rows = pages.select("request_id", "role", F.col("position").cast("int").alias("position"), "url",
+                        cut.alias("text"))
+    return rows.where((F.col("role") == "ours") | (F.col("text") != ""))
 
 
 def text_terms(text: str | Column) -> Column:
@@ -213,22 +220,25 @@ def _count_by_request(df: DataFrame, name: str, where: Column | None = None) ->
 
 
 def keyword_report(requests: DataFrame, metrics: DataFrame, needed: DataFrame, serp: DataFrame,
-                   corpus: DataFrame, opportunities: DataFrame, gap_terms: DataFrame, reviews: DataFrame,
-                   texts: DataFrame) -> DataFrame:
+                   pages: DataFrame, opportunities: DataFrame, gap_terms: DataFrame, reviews: DataFrame,
+                   chars: int = rules.COMPETITOR_TEXT_CHARS) -> DataFrame:
     """One research record per non-blank keyword request (flat counts and findings)."""
     base = active_requests(requests).select("request_id", "brand", trim_whitespace("keyword").alias("keyword"),
                                             "target_url")
+    # Competitor pages with text and our page's length, in one pass over the request pages.
+    is_competitor = (F.col("role") == "competitor") & (F.coalesce(F.substring("text", 1, chars), F.lit("")) != "")
+    page_counts = pages.groupBy("request_id").agg(
+        F.count_if(is_competitor).alias("competitors"),
+        F.max(F.when(F.col("role") == "ours", F.col("chars"))).alias("our_chars"))
     out = (base.join(metrics.select("request_id", "keyword_difficulty", "search_volume", "kd_available"),
                      "request_id", "left")
            .join(needed, "request_id", "left")
            .join(_count_by_request(serp, "serp_results"), "request_id", "left")
-           .join(_count_by_request(corpus, "competitors", F.col("role") == "competitor"), "request_id", "left")
+           .join(page_counts, "request_id", "left")
            .join(_count_by_request(opportunities, "opportunities"), "request_id", "left")
            .join(_count_by_request(gap_terms, "gap_terms"), "request_id", "left")
            .join(reviews.select("request_id", F.col("summary").alias("gap_summary"), F.col("note").alias("gap_note")),
-                 "request_id", "left")
-           .join(texts.select(F.col("url").alias("target_url"), F.col("chars").alias("our_chars")),
-                 "target_url", "left"))
+                 "request_id", "left"))
     counts = ["serp_results", "competitors", "opportunities", "gap_terms"]
     return out.select(
         "request_id", "brand", "keyword", "target_url", "keyword_difficulty", "search_volume",

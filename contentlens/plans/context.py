@@ -395,9 +395,13 @@ class Reports:
     def backlink_opportunities(self) -> DataFrame:
         return keywords.backlink_opportunities(self.serp_top, self.seo_items)
 
+    @cached_property
+    def request_pages(self) -> DataFrame:
+        return keywords.request_pages(self.keyword_requests, self.serp_top, self.page_text)
+
     @cached_property
     def competitor_corpus(self) -> DataFrame:
-        return keywords.competitor_corpus(self.keyword_requests, self.serp_top, self.page_text)
+        return keywords.competitor_corpus(self.request_pages)
 
     @cached_property
     def content_term_gap(self) -> DataFrame:
@@ -410,8 +414,8 @@ class Reports:
     @cached_property
     def keyword_report(self) -> DataFrame:
         return keywords.keyword_report(self.keyword_requests, self.keyword_metrics, self.backlinks_needed,
-                                       self.serp_top, self.competitor_corpus, self.backlink_opportunities,
-                                       self.content_term_gap, self.gap_review_parse, self.page_text)
+                                       self.serp_top, self.request_pages, self.backlink_opportunities,
+                                       self.content_term_gap, self.gap_review_parse)
 
     # -- operations -------------------------------------------------------------------------
     @cached_property
