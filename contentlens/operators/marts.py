@@ -1,7 +1,7 @@
 """v1 market marts: regional traffic, pages, categories, top pages, assistant referrals.
 
-Markets group countries; counts are computed per country first and then
-summed into markets, so a user seen in two countries counts twice, as the
+Markets group countries; counts are computed per country first (two-level
+distinct counting, see ``metrics.session_metrics``) and then summed into markets, so a user seen in two countries counts twice, as the
 marts have always reported. Site-wide search totals are joined on month alone
 and repeat on every market row of the month: never sum them across markets.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contentlens import rules
 from contentlens.functions import category_by_prefix, market_of_country, round_half_even, strip_host
-from contentlens.operators.metrics import search_totals, weighted_position
+from contentlens.operators.metrics import search_totals, session_metrics, weighted_position
 
 PAGE_COLUMNS = ("brand", "country", "market", "category", "path", "title", "sessions", "users",
                 "clicks", "impressions", "avg_position")
@@ -21,10 +21,8 @@ PAGE_COLUMNS = ("brand", "country", "market", "category", "path", "title", "sess
 
 def market_traffic(event_fact: DataFrame, site: DataFrame) -> DataFrame:
     """Sessions, users and conversions per brand, market and month, with site-wide search totals."""
-    per_country = event_fact.groupBy("brand", "country", "month").agg(
-        F.count_distinct("session").alias("sessions"),
-        F.count_distinct("user_pseudo_id").alias("users"),
-        F.count_if(F.col("event_name").isin(*rules.V1_CONVERSION_EVENTS)).alias("conversions"))
+    per_country = session_metrics(event_fact, ["brand", "country", "month"],
+                                  conversions=rules.V1_CONVERSION_EVENTS)
     per_market = (per_country.withColumn("market", market_of_country("country"))
                   .groupBy("brand", "market", "month")
                   .agg(*[F.sum(c).alias(c) for c in ("sessions", "users", "conversions")]))
@@ -93,9 +91,8 @@ def ai_referrals(event_fact: DataFrame, hosts=rules.ASSISTANT_HOSTS) -> DataFram
     host_map = F.create_map(*[F.lit(x) for pair in hosts for x in pair])
     rows = event_fact.where(F.col("path").isNotNull() & (F.col("path") != "")
                             & F.col("source").isin(*[h for h, _ in hosts]))
-    per_host = rows.groupBy("brand", "source", "path", "month").agg(
-        F.count_distinct("session").alias("sessions"),
-        F.count_distinct("user_pseudo_id").alias("users"))
+    per_host = session_metrics(rows, ["brand", "source", "path", "month"]).select(
+        "brand", "source", "path", "month", "sessions", "users")
     labelled = per_host.withColumn("assistant", F.try_element_at(host_map, F.col("source")))
     return (labelled.groupBy("brand", "assistant", "path", "month")
             .agg(F.sum("sessions").cast("bigint").alias("sessions"),
