@@ -10,6 +10,8 @@ session never share a label: each keeps its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +23,23 @@ ATTRIBUTED_COLUMNS = ("brand", "session", "event_date", "month", "region", "cate
                       "event_name", "assistant")
 
 
-def attribute_ai_sessions(event_fact: DataFrame) -> DataFrame:
-    """Every hit of an assistant-referred session, labelled with that session's assistant."""
-    labels = (event_fact.where(F.col("session").isNotNull())
-              .groupBy("brand", "session")
-              .agg(F.max("assistant").alias("label"))
-              .where(F.col("label").isNotNull()))
+def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.ASSISTANTS) -> DataFrame:
+    """Every hit of an assistant-referred session, labelled with that session's assistant.
+
+    ``labels`` lists every label the ``assistant`` column can hold.
+    """
+    # Labels are ranked alphabetically as integers so the per-session maximum is a
+    # hash aggregate (a string maximum would force a sort-based aggregate over all hits).
+    ordered = sorted(labels)
+    rank_of = F.create_map(*[F.lit(x) for i, label in enumerate(ordered) for x in (label, i + 1)])
+    session_labels = (event_fact.where(F.col("session").isNotNull() & F.col("assistant").isNotNull())
+                      .groupBy("brand", "session")
+                      .agg(F.max(F.try_element_at(rank_of, F.col("assistant"))).alias("label_rank"))
+                      .select("brand", "session",
+                              F.element_at(F.array(*[F.lit(x) for x in ordered]), F.col("label_rank")).alias("label")))
     in_sessions = (event_fact.where(F.col("session").isNotNull())
                    .drop("assistant")
-                   .join(labels, ["brand", "session"])
+                   .join(session_labels, ["brand", "session"])
                    .withColumnRenamed("label", "assistant"))
     loose = event_fact.where(F.col("session").isNull() & F.col("assistant").isNotNull())
     return in_sessions.select(*ATTRIBUTED_COLUMNS).unionByName(loose.select(*ATTRIBUTED_COLUMNS))

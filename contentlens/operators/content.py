@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contentlens import rules
 from contentlens.functions import category_by_pattern
-from contentlens.operators.metrics import search_totals, session_metrics, zero_fill
+from contentlens.operators.metrics import greatest_title, search_totals, session_metrics, zero_fill
 
 CONTENT_MEASURES = ("views", "sessions", "engaged", "impressions", "clicks", "position_sum")
 
@@ -43,9 +43,9 @@ def page_monthly(event_fact: DataFrame, search: DataFrame, axis: DataFrame) -> D
     """
     page_keys = ["brand", "region", "category", "path"]
     hits = event_fact.where(F.col("path").isNotNull() & ~F.col("path").isin("", "/"))
-    pages = hits.groupBy(*page_keys).agg(
-        F.max(F.when(F.col("page_title") != "", F.col("page_title"))).alias("title"))
     monthly_hits = session_metrics(hits, page_keys + ["month"], with_users=False)
+    pages = (monthly_hits.select(*page_keys).distinct()
+             .join(greatest_title(hits, page_keys), page_keys, "left"))
     totals = search_totals(axis_search(search, axis), ["brand", "region", "path", "month"])
     out = (pages.join(axis, "brand")
            .join(monthly_hits, page_keys + ["month"], "left")

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from contentlens import rules
 from contentlens.functions import category_by_prefix, market_of_country, round_half_even, strip_host
-from contentlens.operators.metrics import search_totals, session_metrics, weighted_position
+from contentlens.operators.metrics import (
+    greatest_title,
+    join_null_safe,
+    search_totals,
+    session_metrics,
+    weighted_position,
+)
 
 PAGE_COLUMNS = ("brand", "country", "market", "category", "path", "title", "sessions", "users",
                 "clicks", "impressions", "avg_position")
@@ -46,10 +52,9 @@ def market_pages(event_fact: DataFrame, search: DataFrame) -> DataFrame:
     """
     views = event_fact.where((F.col("event_name") == "page_view") & F.col("page_location").isNotNull()
                              & (strip_host("page_location") != ""))
-    pages = views.groupBy("brand", "country", "path").agg(
-        F.count_distinct("session").alias("sessions"),
-        F.count_distinct("user_pseudo_id").alias("users"),
-        F.max(F.when(F.col("page_title") != "", F.col("page_title"))).alias("title"))
+    page_keys = ["brand", "country", "path"]
+    pages = join_null_safe(session_metrics(views, page_keys).select(*page_keys, "sessions", "users"),
+                           greatest_title(views, page_keys), page_keys)
     per_url = search_totals(search.withColumn("path", strip_host("url")), ["brand", "path"])
     out = pages.join(per_url, ["brand", "path"], "left")
     return out.select(

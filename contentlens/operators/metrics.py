@@ -83,3 +83,23 @@ def add_all_scope(regional: DataFrame, keys: Sequence[str], sums: Sequence[str],
     for c in sums:
         totals = totals.withColumn(c, F.col(c).cast(regional.schema[c].dataType))
     return regions.unionByName(totals.select(*regions.columns))
+
+
+def greatest_title(events: DataFrame, keys: Sequence[str], title: str = "page_title") -> DataFrame:
+    """Per ``keys``: the greatest non-empty title, null if none.
+
+    Hits are first reduced to distinct (keys, title) pairs by a hash aggregate,
+    so the string maximum (a sort-based aggregate) only sees those few pairs.
+    """
+    keys = list(keys)
+    titled = events.where(F.col(title).isNotNull() & (F.col(title) != "")).select(*keys, title).distinct()
+    return titled.groupBy(*keys).agg(F.max(title).alias("title"))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` where null equals null (group keys such as a missing country)."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

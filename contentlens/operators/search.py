@@ -58,9 +58,12 @@ def query_opportunities(search: DataFrame, min_impressions: int = rules.QUERY_MI
     the cut to ``k`` happens before scoring.
     """
     rows = search.where(F.col("query").isNotNull() & (F.col("query") != ""))
-    per_query = rows.groupBy("brand", "query").agg(
+    # Sums per (query, path) first (a hash aggregate), so the string minimum of the
+    # path, a sort-based aggregate, only sees distinct pairs.
+    per_path = search_totals(rows, ["brand", "query", "path"])
+    per_query = per_path.groupBy("brand", "query").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-        F.sum("sum_position").alias("position_sum"), F.min("path").alias("page_path"))
+        F.sum("position_sum").alias("position_sum"), F.min("path").alias("page_path"))
     w = Window.partitionBy("brand").orderBy(F.desc("impressions"), F.asc("query"))
     top = (per_query.where(F.col("impressions") >= min_impressions)
            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
