@@ -32,9 +32,12 @@ def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.A
     # hash aggregate (a string maximum would force a sort-based aggregate over all hits).
     ordered = sorted(labels)
     rank_of = F.create_map(*[F.lit(x) for i, label in enumerate(ordered) for x in (label, i + 1)])
-    session_labels = (event_fact.where(F.col("session").isNotNull() & F.col("assistant").isNotNull())
+    # The label aggregate reads the same rows as the join's hit side, so both share one
+    # scan and one shuffle by (brand, session).
+    session_labels = (event_fact.where(F.col("session").isNotNull())
                       .groupBy("brand", "session")
                       .agg(F.max(F.try_element_at(rank_of, F.col("assistant"))).alias("label_rank"))
+                      .where(F.col("label_rank").isNotNull())
                       .select("brand", "session",
                               F.element_at(F.array(*[F.lit(x) for x in ordered]), F.col("label_rank")).alias("label")))
     in_sessions = (event_fact.where(F.col("session").isNotNull())
