@@ -28,11 +28,13 @@ def _rounded_position(position_sum: str, impressions: str) -> F.Column:
     return F.coalesce(round_half_even(weighted_position(position_sum, impressions), 1), F.lit(0.0))
 
 
-def traffic_days(event_fact: DataFrame, site: DataFrame) -> DataFrame:
-    """Per brand, dates seen in hits or in site search rows (a union, not a calendar)."""
-    return (event_fact.select("brand", F.col("event_date").alias("date"))
-            .union(site.select("brand", F.col("data_date").alias("date")))
-            .distinct())
+def traffic_days(hits: DataFrame, search: DataFrame) -> DataFrame:
+    """Per brand, dates seen in hits or in site search rows (a union, not a calendar).
+
+    Both inputs are the per-(brand, region, date) aggregates the daily report
+    already builds, so the dates come from their shuffles instead of new scans.
+    """
+    return hits.select("brand", "date").union(search.select("brand", "date")).distinct()
 
 
 def daily_traffic(event_fact: DataFrame, site: DataFrame) -> DataFrame:
@@ -42,10 +44,10 @@ def daily_traffic(event_fact: DataFrame, site: DataFrame) -> DataFrame:
     zero-filled over the day axis; ``All`` sums the four region rows (so a user
     seen in two regions counts twice) and carries position 0.
     """
-    days = traffic_days(event_fact, site)
     hits = session_metrics(event_fact, ["brand", "region", "event_date"]).withColumnRenamed("event_date", "date")
     search = search_totals(site.withColumnRenamed("data_date", "date"), ["brand", "region", "date"],
                            position_col="sum_top_position")
+    days = traffic_days(hits, search)
     regional = (with_regions(days)
                 .join(hits, ["brand", "region", "date"], "left")
                 .join(search, ["brand", "region", "date"], "left"))
