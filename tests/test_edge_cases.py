@@ -272,3 +272,32 @@ def test_rank_by_matches_window(spark):
     expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("brand").orderBy(*order)))
     assert sorted(map(tuple, ranked.select("brand", "email", "rank").collect())) == \
         sorted(map(tuple, expected.select("brand", "email", "rank").collect()))
+
+
+def test_greatest_title_skips_empty_and_keeps_untitled_pages(spark):
+    from contentlens.operators.metrics import greatest_title, join_null_safe
+    hits = spark.createDataFrame(
+        [("b", None, "/p", "Beta"), ("b", None, "/p", "Alpha"), ("b", None, "/p", ""), ("b", "X", "/p", None),
+         ("b", "X", "/q", ""), ("b", "X", "/p", "Zeta"), ("b", "X", "/p", "Zeta")],
+        "brand string, country string, path string, page_title string")
+    keys = ["brand", "country", "path"]
+    pages = hits.select(*keys).distinct()
+    got = sorted((tuple(r) for r in join_null_safe(pages, greatest_title(hits, keys), keys).collect()),
+                 key=repr)
+    assert got == sorted([("b", None, "/p", "Beta"), ("b", "X", "/p", "Zeta"), ("b", "X", "/q", None)], key=repr)
+
+
+def test_attribution_with_custom_labels(spark):
+    facts = spark.createDataFrame(
+        [("b", "s1", "Zed"), ("b", "s1", "Alpha"), ("b", "s1", None), ("b", "s2", None), ("b", None, "Alpha")],
+        "brand string, session string, assistant string")
+    facts = facts.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+                                (("event_date", "date"), ("month", "date"), ("region", "string"),
+                                 ("category", "string"), ("path", "string"), ("event_name", "string"))])
+    got = sorted((r["session"], r["assistant"]) for r in
+                 attribution.attribute_ai_sessions(facts, labels=("Alpha", "Zed")).collect()
+                 if r["session"] is not None)
+    assert got == [("s1", "Zed")] * 3
+    loose = [r["assistant"] for r in attribution.attribute_ai_sessions(facts, labels=("Alpha", "Zed")).collect()
+             if r["session"] is None]
+    assert loose == ["Alpha"]
