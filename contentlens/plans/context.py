@@ -92,7 +92,9 @@ class Reports:
 
     @cached_property
     def brands_with_events(self) -> DataFrame:
-        return self.event_fact.select("brand").distinct()
+        # Every hit has an axis row, so the axis's brands are the brands with hits; deriving
+        # them from the axis lets a plan that needs both reuse the axis's shuffle.
+        return self.axis.select("brand").distinct()
 
     @cached_property
     def daily(self) -> DataFrame:
