@@ -92,3 +92,24 @@ def test_adding_a_brand_changes_no_other_brand(spark, tables_root):
     full = traffic.daily_traffic(everyone, site).where("brand = 'orbitly'")
     single = traffic.daily_traffic(alone, site.where("brand = 'orbitly'"))
     assert rows_of(full.collect()) == rows_of(single.collect())
+
+
+def test_dashboard_sizes_match_reports_and_documents_hold_sections(spark, tables_root, tmp_path):
+    path = os.path.join(tables_root, "sf0.01")
+    summary = jobs.refresh_dashboard(spark, path, str(tmp_path)).collect()
+    brands = {r["brand"]: r["inbound"] for r in spark.read.parquet(os.path.join(path, "brands.parquet")).collect()}
+    assert len(summary) == len(brands) * len(jobs.DASHBOARD_SECTIONS)
+    assert all(r["error"] is None for r in summary)
+    sizes = {(r["brand"], r["section"]): r["rows"] for r in summary}
+    for section in ("daily_traffic", "top_pages", "gap_candidates", "ai_top_pages", "lead_segments", "lead_funnel"):
+        counts = {r["brand"]: r["count"] for r in getattr(reports, section)(spark, path).groupBy("brand").count().collect()}
+        for brand, inbound in brands.items():
+            expected = counts.get(brand, 0) if (inbound or section not in jobs.LEAD_SECTIONS) else 0
+            assert sizes[(brand, section)] == expected, (brand, section)
+    documents = VersionedTable(spark, os.path.join(str(tmp_path), "dashboard", "documents")).read(fmt="json")
+    docs = {r["brand"]: r for r in documents.collect()}
+    assert set(docs) == set(brands)
+    for brand, doc in docs.items():
+        assert doc["label"] is not None and doc["domain"] is not None and doc["as_of"] is not None
+        assert len(doc["daily_traffic"] or []) == sizes[(brand, "daily_traffic")]
+        assert list(doc["errors"] or []) == []
