@@ -42,12 +42,13 @@ def normalize(value):
         if math.isnan(value):
             return "nan"
         return round(value, 6)
+    if hasattr(value, "asDict"):
+        # A nested struct compares by field name, as a mapping does.
+        return normalize(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return normalize(tuple(value))
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
     return value
