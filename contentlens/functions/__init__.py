@@ -18,6 +18,7 @@ from contentlens.functions.columns import (
     strip_host,
     trim_whitespace,
     url_path,
+    utc_date,
 )
 
 __all__ = [
@@ -38,4 +39,5 @@ __all__ = [
     "strip_host",
     "trim_whitespace",
     "url_path",
+    "utc_date",
 ]

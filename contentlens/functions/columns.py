@@ -153,3 +153,8 @@ def month_start(d: str | Column) -> Column:
 
 def days_in_month(d: str | Column) -> Column:
     return F.dayofmonth(F.last_day(col(d)))
+
+
+def utc_date(time: str | Column) -> Column:
+    """Calendar day of a time in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(col(time), F.current_timezone()))

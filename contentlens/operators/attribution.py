@@ -1,11 +1,10 @@
 """Assistant-referred traffic (v2 dashboard).
 
 A session's label is the alphabetically greatest assistant seen on any of its
-hits. It is computed as an aggregate per session (partial aggregation
-collapses a hot session map-side) and joined back; with adaptive execution a
-session that holds a large share of all hits is split across tasks by the
-skew-join rule instead of landing in one window partition. Hits without a
-session never share a label: each keeps its own.
+hits. It comes from the few hits that have an assistant and is joined to all
+hits with a salt, so a session that holds a large share of all hits is spread
+over several tasks. Hits without a session never share a label: each keeps its
+own.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from contentlens import rules
 from contentlens.operators.metrics import add_all_scope, with_regions, zero_fill
 
 ASSISTANT_COLUMNS = tuple(a.lower() for a in rules.ASSISTANTS)
+SESSION_SALTS = 16
 ATTRIBUTED_COLUMNS = ("brand", "session", "event_date", "month", "region", "category", "path",
                       "event_name", "assistant")
 
@@ -32,17 +32,17 @@ def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.A
     # hash aggregate (a string maximum would force a sort-based aggregate over all hits).
     ordered = sorted(labels)
     rank_of = F.create_map(*[F.lit(x) for i, label in enumerate(ordered) for x in (label, i + 1)])
-    # The label aggregate reads the same rows as the join's hit side, so both share one
-    # scan and one shuffle by (brand, session).
-    session_labels = (event_fact.where(F.col("session").isNotNull())
+    session_labels = (event_fact.where(F.col("session").isNotNull() & F.col("assistant").isNotNull())
                       .groupBy("brand", "session")
                       .agg(F.max(F.try_element_at(rank_of, F.col("assistant"))).alias("label_rank"))
                       .where(F.col("label_rank").isNotNull())
                       .select("brand", "session",
-                              F.element_at(F.array(*[F.lit(x) for x in ordered]), F.col("label_rank")).alias("label")))
+                              F.element_at(F.array(*[F.lit(x) for x in ordered]), F.col("label_rank")).alias("label"),
+                              F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SESSION_SALTS - 1).cast("bigint"))).alias("salt")))
+    salt = F.pmod(F.xxhash64("event_date", "event_name", "path"), F.lit(SESSION_SALTS))
     in_sessions = (event_fact.where(F.col("session").isNotNull())
-                   .drop("assistant")
-                   .join(session_labels, ["brand", "session"])
+                   .drop("assistant").withColumn("salt", salt)
+                   .join(session_labels, ["brand", "session", "salt"])
                    .withColumnRenamed("label", "assistant"))
     loose = event_fact.where(F.col("session").isNull() & F.col("assistant").isNotNull())
     return in_sessions.select(*ATTRIBUTED_COLUMNS).unionByName(loose.select(*ATTRIBUTED_COLUMNS))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contentlens.functions import utc_date
 from contentlens.operators.ranking import rank_by
 
 
@@ -69,7 +70,7 @@ def windowed_funnel(market_traffic: DataFrame, leads: DataFrame, mqls: DataFrame
     lo, hi = F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month")
     sessions = (market_traffic.where(F.col("month").between(lo, hi))
                 .groupBy("brand").agg(F.sum("sessions").alias("value")))
-    lead_month = F.trunc(F.to_date("received_at"), "month")
+    lead_month = F.trunc(utc_date("received_at"), "month")
     in_range = leads.where(F.col("received_at").isNotNull() & lead_month.between(lo, hi))
     stages = _stages(brands.select("brand"), [
         (1, "sessions", sessions),
@@ -102,5 +103,8 @@ def asset_funnel(top_assets: DataFrame) -> DataFrame:
 
 def mql_roster(mqls: DataFrame) -> DataFrame:
     """All MQL records per brand: matched first, then company (nulls last), then email."""
-    ranked = rank_by(mqls, ["brand"], [F.desc("matched_lead"), F.asc_nulls_last("company"), F.asc("email")])
+    # The first letters of the company, or of the email where there is none, never fall along the order.
+    bucket = F.struct((~F.col("matched_lead")).alias("unmatched"), F.col("company").isNull().alias("unnamed"),
+                      F.substring(F.coalesce("company", "email"), 1, 3).alias("letters"))
+    ranked = rank_by(mqls, ["brand"], [F.desc("matched_lead"), F.asc_nulls_last("company"), F.asc("email")], bucket)
     return ranked.select("brand", "rank", "email", "name", "company", "status", "owner", "matched_lead")

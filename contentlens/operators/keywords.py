@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from contentlens import rules, schemas
 from contentlens.functions import is_blank, trim_whitespace
@@ -26,8 +35,16 @@ ITEM_FIELDS = ("type", "rank_group", "title", "url", "domain", "description", "k
                "keyword_difficulty", "search_volume", "target", "referring_domains", "backlinks", "rank",
                "first_seen", "is_lost")
 
-_ENVELOPE_WITH_CORRUPT = StructType(list(schemas.SEO_ENVELOPE.fields)
-                                    + [StructField("_corrupt_record", StringType(), True)])
+_ENVELOPE = StructType([*schemas.SEO_ENVELOPE.fields, StructField("_corrupt_record", StringType(), True)])
+
+
+def _with_doubles(kind: DataType) -> DataType:
+    """The same type with doubles for whole numbers, so that JSON numbers such as 41.5 can be read."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_doubles(f.dataType), True) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_doubles(kind.elementType))
+    return DoubleType() if isinstance(kind, (IntegerType, LongType)) else kind
 
 
 def active_requests(requests: DataFrame) -> DataFrame:
@@ -45,8 +62,8 @@ def seo_items(responses: DataFrame) -> DataFrame:
     """
     parsed = responses.select(
         "endpoint", "request_key", "fetched_at", "body",
-        F.from_json("body", _ENVELOPE_WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                                     "mode": "PERMISSIVE"}).alias("r"))
+        F.from_json("body", _with_doubles(_ENVELOPE), {"columnNameOfCorruptRecord": "_corrupt_record",
+                                                       "mode": "PERMISSIVE"}).cast(_ENVELOPE).alias("r"))
     corrupt = F.col("r").isNull() | F.col("r._corrupt_record").isNotNull()
     first_task = F.get(F.col("r.tasks"), 0)
     ok = (~corrupt & (F.col("r.status_code") == rules.SEO_OK_STATUS)
@@ -126,8 +143,11 @@ def backlink_opportunities(serp: DataFrame, items: DataFrame, competitors: int =
     ``position`` numbers a competitor's referring domains from 1 by rank
     (descending), then domain.
     """
-    comps = serp.where((F.col("position") <= competitors) & F.col("url").isNotNull()).select(
-        "request_id", "position", F.col("url").alias("competitor"), F.col("domain").alias("competitor_domain"),
+    # Two results can share a URL; its referring domains count once.
+    first = serp.where((F.col("position") <= competitors) & F.col("url").isNotNull()).groupBy("request_id", "url").agg(
+        F.min_by("domain", "position").alias("domain"))
+    comps = first.select(
+        "request_id", F.col("url").alias("competitor"), F.col("domain").alias("competitor_domain"),
         F.concat(F.col("request_id"), F.lit("|"), F.col("url")).alias("request_key"))
     refs = items.where((F.col("endpoint") == REFERRERS_ENDPOINT) & F.col("item_no").isNotNull()
                        & ~F.coalesce(F.col("is_lost"), F.lit(False)))

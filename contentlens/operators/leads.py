@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlens import rules
-from contentlens.functions import asset_type, trim_whitespace
+from contentlens.functions import asset_type, trim_whitespace, utc_date
 from contentlens.functions.columns import WHITESPACE_CLASS
 from contentlens.functions.text import parse_mail_date
 
@@ -115,7 +115,7 @@ def leads_by_type(typed_leads: DataFrame) -> DataFrame:
 def leads_by_month(leads: DataFrame) -> DataFrame:
     """Genuine and total leads per brand and month of receipt (UTC)."""
     dated = leads.where(F.col("received_at").isNotNull()).withColumn(
-        "month", F.trunc(F.to_date("received_at"), "month"))
+        "month", F.trunc(utc_date("received_at"), "month"))
     return dated.groupBy("brand", "month").agg(
         F.count_if(F.col("segment") == "Genuine").alias("genuine"),
         F.count(F.lit(1)).alias("total"))

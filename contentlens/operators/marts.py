@@ -8,6 +8,8 @@ and repeat on every market row of the month: never sum them across markets.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from contentlens.operators.metrics import (
     session_metrics,
     weighted_position,
 )
+from contentlens.operators.ranking import rank_by
 
 PAGE_COLUMNS = ("brand", "country", "market", "category", "path", "title", "sessions", "users",
                 "clicks", "impressions", "avg_position")
@@ -37,11 +40,12 @@ def market_traffic(event_fact: DataFrame, site: DataFrame) -> DataFrame:
     return out.select(
         "brand", "market", "month",
         F.col("sessions").cast("bigint"), F.col("users").cast("bigint"),
-        F.lit(None).cast("bigint").alias("engaged_sessions"),
+        F.lit(0).cast("bigint").alias("engaged_sessions"),
         F.col("conversions").cast("bigint"),
         F.coalesce(F.col("impressions"), F.lit(0)).cast("bigint").alias("impressions"),
         F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
-        round_half_even(weighted_position("position_sum", "impressions"), 2).alias("avg_position"),
+        F.coalesce(round_half_even(weighted_position("position_sum", "impressions"), 2),
+                   F.lit(0.0)).alias("avg_position"),
     )
 
 
@@ -129,3 +133,41 @@ def mart_slice(top_pages: DataFrame, market: str = "all", category: str = "Blogs
     ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     return ranked.select("brand", "rank", "market", "category", "path", "title", "sessions", "users",
                          "clicks", "impressions", "avg_position")
+
+
+def _of_market(mart: DataFrame, market: str) -> DataFrame:
+    """Rows of one market; 'all' in any case keeps every market."""
+    return mart if market.lower() == "all" else mart.where(F.col("market") == market)
+
+
+def traffic_slice(traffic: DataFrame, market: str = "all", first: date | None = None, last: date | None = None) -> DataFrame:
+    """Market traffic from month ``first`` to month ``last``, in order; a missing bound does not limit."""
+    rows = _of_market(traffic, market)
+    if first:
+        rows = rows.where(F.col("month") >= F.trunc(F.lit(first), "month"))
+    if last:
+        rows = rows.where(F.col("month") <= F.lit(last))
+    w = Window.partitionBy("brand").orderBy("month", "market")
+    return rows.select("brand", F.row_number().over(w).alias("rank"), *[c for c in traffic.columns if c != "brand"])
+
+
+def category_slice(categories: DataFrame, market: str = "all") -> DataFrame:
+    """Content categories of a market, most sessions first."""
+    w = Window.partitionBy("brand").orderBy(F.desc("sessions"), "market", "category")
+    rows = _of_market(categories, market)
+    return rows.select("brand", F.row_number().over(w).alias("rank"), *[c for c in categories.columns if c != "brand"])
+
+
+def referral_slice(referrals: DataFrame) -> DataFrame:
+    """All assistant referrals of a brand, most sessions first."""
+    order = [F.desc("sessions"), F.asc("assistant"), F.asc("month"), F.asc("path")]
+    bucket = F.struct((-F.col("sessions")).alias("fewer"), "assistant", "month")
+    return rank_by(referrals, ["brand"], order, bucket).select("brand", "rank", "assistant", "path", "month", "sessions", "users")
+
+
+def gap_slice(opportunities: DataFrame, limit: int = 100, max_limit: int = 500) -> DataFrame:
+    """The ``limit`` search queries with the greatest opportunity per brand."""
+    w = Window.partitionBy("brand").orderBy(F.desc("opportunity"), "query")
+    columns = [c for c in opportunities.columns if c not in ("brand", "rank")]
+    top = opportunities.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= min(limit, max_limit))
+    return top.select("brand", "rank", *columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlens import rules
-from contentlens.functions import trim_whitespace
+from contentlens.functions import asset_type, trim_whitespace
 
 MQL_COLUMNS = ("brand", "email", "name", "company", "status", "owner", "matched_lead", "created_at", "raw")
 
@@ -64,10 +64,17 @@ def tracker_header_map(located: DataFrame, aliases=rules.TRACKER_FIELD_ALIASES)
     return found.unionByName(missing)
 
 
-def sheets_without_header(located: DataFrame) -> DataFrame:
-    """Sheets skipped because no header row was found."""
-    return located.where(F.col("header_row").isNull()).select(
-        "brand", "sheet_id", F.lit("No header row containing 'email' in the first rows").alias("error"))
+def sheets_without_header(live: DataFrame, archived: DataFrame,
+                          scan_rows: int = rules.TRACKER_HEADER_SCAN_ROWS) -> DataFrame:
+    """Sheets with rows of which none of the first ``scan_rows`` has a cell with 'email' in it."""
+    sheets = (live.withColumn("source", F.lit("tracker_export"))
+              .unionByName(archived.withColumn("source", F.lit("tracker_archive")))
+              .dropDuplicates(["brand", "source", "sheet_id"]))
+    is_header = F.exists(F.slice("values", 1, scan_rows), lambda row: F.coalesce(F.exists(
+        row, lambda cell: F.lower(F.coalesce(cell, F.lit(""))).contains("email")), F.lit(False)))
+    return sheets.where((F.size("values") > 0) & ~is_header).select(
+        "brand", "source", "sheet_id", "tab_title", F.size("values").alias("row_count"),
+        F.lit(f"no header row with 'email' in the first {scan_rows} rows").alias("error"))
 
 
 def _cell(cells: Column, index: Column) -> Column:
@@ -131,3 +138,14 @@ def mql_summary(mqls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("matched_lead")).alias("matched"),
         F.count_if(converted("status")).alias("converted"))
+
+
+def mql_first_leads(mqls: DataFrame, leads: DataFrame) -> DataFrame:
+    """For every MQL that also sent a form: the first lead with its email, and what it asked for."""
+    first = F.min(F.struct(F.col("received_at").isNull().alias("undated"), "received_at", "id", "description"))
+    by_email = leads.groupBy("brand", "email").agg(F.count(F.lit(1)).alias("leads"), first.alias("first"),
+                                                   F.max("received_at").alias("last_lead_at"))
+    return mqls.join(by_email, ["brand", "email"]).select(
+        "brand", "email", "company", "status", converted("status").alias("converted"), "leads",
+        F.col("first.id").alias("lead_id"), F.col("first.received_at").alias("first_lead_at"),
+        F.col("first.description").alias("description"), asset_type("first.description").alias("asset_type"), "last_lead_at")

@@ -48,7 +48,7 @@ def weighted_sums(monthly: DataFrame, weights: DataFrame, keys: Sequence[str],
                   measures: Sequence[str]) -> DataFrame:
     """Per ``keys``: sum over months of measure * weight, for each measure (doubles)."""
     joined = monthly.join(weights, ["brand", "month"])
-    aggs = [(F.sum(F.col(m).cast("bigint") * F.col("units")).cast("double") / F.lit(float(MONTH_LENGTH_LCM))).alias(m)
+    aggs = [(F.sum(F.col(m).cast("decimal(20,0)") * F.col("units").cast("decimal(8,0)")).cast("double") / F.lit(float(MONTH_LENGTH_LCM))).alias(m)
             for m in measures]
     return joined.groupBy(*keys).agg(*aggs)
 
@@ -58,7 +58,7 @@ def _scoped_weighted(monthly: DataFrame, weights: DataFrame, keys: Sequence[str]
     """Weighted sums per brand, scope and ``keys``; ``All`` sums the regions exactly."""
     keys = list(keys)
     joined = monthly.join(weights, ["brand", "month"])
-    exact = [F.sum(F.col(m).cast("bigint") * F.col("units")).alias(m) for m in measures]
+    exact = [F.sum(F.col(m).cast("decimal(20,0)") * F.col("units").cast("decimal(8,0)")).alias(m) for m in measures]
     regional = joined.groupBy("brand", F.col("region").alias("scope"), *keys).agg(*exact)
     overall = (regional.groupBy("brand", *keys).agg(*[F.sum(m).alias(m) for m in measures])
                .withColumn("scope", F.lit(rules.ALL_SCOPE)))
@@ -202,6 +202,38 @@ def range_top_pages(top_pages: DataFrame, weights: DataFrame, category: str = "B
     )
 
 
+def range_views_by_region(daily: DataFrame, spans: Sequence[tuple[date, date]],
+                          max_daily: int = rules.DAILY_TREND_MAX_DAYS) -> DataFrame:
+    """Page views per region in each span: by day up to ``max_daily`` observed days, else by month."""
+    bounds = [ordered_range(*span) for span in spans]
+    span = F.array(*[F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for lo, hi in bounds])
+    rows = (daily.where(F.col("scope") != rules.ALL_SCOPE).withColumn("span", F.explode(span))
+            .where(F.col("date").between(F.col("span.lo"), F.col("span.hi"))))
+    days = rows.groupBy("brand", F.col("span.lo").alias("range_start"), "date").agg(
+        *[F.coalesce(F.sum(F.when(F.col("scope") == region, F.col("views"))), F.lit(0)).cast("bigint")
+          .alias(f"views_{region.lower()}") for region in rules.REGIONS])
+    observed = F.count(F.lit(1)).over(Window.partitionBy("brand", "range_start"))
+    period = F.when(F.col("observed") <= max_daily, F.col("date")).otherwise(F.trunc("date", "month"))
+    views = [f"views_{region.lower()}" for region in rules.REGIONS]
+    return (days.withColumn("observed", observed).groupBy("brand", "range_start", period.alias("period"))
+            .agg(*[F.sum(v).cast("bigint").alias(v) for v in views]))
+
+
+def range_region_top_pages(top_pages: DataFrame, weights: DataFrame) -> DataFrame:
+    """Top pages of every region and category for the range, ranked within both."""
+    measures = ["views", "sessions", "engaged", "impressions", "clicks", "position_sum"]
+    keys = ["brand", "region", "category", "path"]
+    titles = top_pages.groupBy(*keys).agg(F.max("title").alias("title"))
+    kept = weighted_sums(top_pages, weights, keys, measures).where(F.col("views") > 0).join(titles, keys)
+    w = Window.partitionBy("brand", "region", "category").orderBy(F.desc("views"), F.asc("path"))
+    zero = F.lit(0.0)
+    return kept.select(
+        "brand", "region", "category", F.row_number().over(w).alias("rank"), "path", "title", "views", "sessions",
+        "impressions", "clicks", _ratio(F.col("clicks"), F.col("impressions"), 100.0, zero).alias("ctr_pct"),
+        _ratio(F.col("engaged"), F.col("sessions"), 100.0, zero).alias("engagement_pct"),
+        (F.try_divide(F.col("position_sum"), F.col("impressions")) + F.lit(1.0)).alias("position"))
+
+
 def range_opportunities(gap_candidates: DataFrame, weights: DataFrame,
                         k: int = rules.RANGE_OPPORTUNITIES_K) -> DataFrame:
     """The ``k`` gap pages per brand and scope for the range, scored impressions / position."""

@@ -1,12 +1,4 @@
-"""Full rankings without a single-task window.
-
-``row_number().over(partitionBy(group))`` puts every row of a group in one
-task, which does not scale when a group (a brand, say) holds a large share of
-all rows. ``rank_by`` instead range-partitions the rows on (group, order),
-numbers rows inside each range partition, and adds the number of rows of the
-same group in earlier partitions. Only one small table of per-partition
-counts (at most partitions x groups rows) is broadcast.
-"""
+"""Full rankings without a task that sorts a whole group."""
 
 from __future__ import annotations
 
@@ -16,22 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_by(df: DataFrame, group: Sequence[str], order: Sequence[Column], rank_col: str = "rank",
-            partitions: int | None = None) -> DataFrame:
+def rank_by(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column,
+            rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: 1-based position of each row within ``group`` by ``order``.
 
-    ``order`` must be a total order within a group (end it with a key) so the
-    result does not depend on partitioning.
+    ``bucket`` is a value that never falls along ``order``, such as the first
+    letters of the first sort column. Rows are numbered within their bucket, and
+    a bucket starts where the ones before it end. ``order`` must be a total order
+    within a group (end it with a key), and ``bucket`` must not be null.
     """
     group = list(group)
-    keys = [F.col(g) for g in group] + list(order)
-    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    tagged = spread.withColumn("_part", F.spark_partition_id())
-    local_w = Window.partitionBy("_part", *group).orderBy(*order)
-    local = tagged.withColumn("_local", F.row_number().over(local_w))
-    counts = local.groupBy("_part", *group).agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), ["_part", *group])
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_part", "_local", "_offset")
+    placed = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_held"))
+              .select(*group, "_bucket", F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
+    return (placed.withColumn("_place", place).join(starts, [*group, "_bucket"])
+            .withColumn(rank_col, (F.col("_start") + F.col("_place")).cast("int")).drop("_bucket", "_place", "_start"))

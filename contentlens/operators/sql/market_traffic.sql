@@ -18,7 +18,7 @@ srch AS (
   FROM site GROUP BY brand, month
 )
 SELECT p.brand, p.market, p.month, p.sessions::BIGINT AS sessions, p.users::BIGINT AS users,
-       NULL::BIGINT AS engaged_sessions, p.conversions::BIGINT AS conversions,
+       0::BIGINT AS engaged_sessions, p.conversions::BIGINT AS conversions,
        coalesce(s.impressions, 0)::BIGINT AS impressions, coalesce(s.clicks, 0)::BIGINT AS clicks,
-       round_even((s.ps::DOUBLE / nullif(s.impressions, 0) + 1) * 100, 0) / 100 AS avg_position
+       coalesce(round_even((s.ps::DOUBLE / nullif(s.impressions, 0) + 1) * 100, 0) / 100, 0) AS avg_position
 FROM per_market p LEFT JOIN srch s ON s.brand = p.brand AND s.month = p.month

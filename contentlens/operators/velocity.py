@@ -1,14 +1,11 @@
 """Organic growth planning: baseline, article yield, fix inventory, plans and forecasts.
 
-Planning presets are parameters, like the classification rules: a plan
-applies every preset to every (brand, scope) row by a lateral explode of the
-preset list, so no join is needed. ``load_scenarios`` reads the preset table
-and refuses one larger than ``MAX_SCENARIOS`` rows.
+A plan has a row for every brand, scope and row of the scenario table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,18 +14,6 @@ from contentlens import rules
 from contentlens.functions import round_half_even, round_half_up
 from contentlens.operators.metrics import add_all_scope, with_regions
 
-MAX_SCENARIOS = 64
-
-
-def load_scenarios(scenarios: DataFrame, max_rows: int = MAX_SCENARIOS) -> tuple[rules.Scenario, ...]:
-    """The planning presets of a scenario table (a small dimension, at most ``max_rows`` rows)."""
-    rows = scenarios.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"scenario table has more than {max_rows} rows; presets are a small dimension")
-    return tuple(rules.Scenario(r["scenario"], float(r["target_pct"]), int(r["fixes_per_month"]),
-                                float(r["capture_pct"]), int(r["articles_per_month"]))
-                 for r in sorted(rows, key=lambda r: r["scenario"]))
-
 
 def is_organic(medium: str = "medium") -> F.Column:
     return F.lower(F.col(medium)) == "organic"
@@ -135,19 +120,15 @@ def velocity_inputs(brands_with_events: DataFrame, baseline: DataFrame, yields:
     )
 
 
-def velocity_plan(inputs: DataFrame, scenarios: Sequence[rules.Scenario] = rules.SCENARIOS,
+def velocity_plan(inputs: DataFrame, scenarios: DataFrame,
                   default_yield: float = rules.DEFAULT_ARTICLE_YIELD) -> DataFrame:
-    """Lift, fix coverage, articles needed and pace per brand, scope and preset (baseline > 0).
+    """Lift, fix coverage, articles needed and pace per brand, scope and scenario (baseline > 0).
 
     Rounding is half up, as the planning sheet defines it.
     """
-    presets = F.array(*[F.struct(F.lit(s.scenario).alias("scenario"),
-                                 F.lit(float(s.target_pct)).alias("target_pct"),
-                                 F.lit(int(s.fixes_per_month)).alias("fixes_per_month"),
-                                 F.lit(float(s.capture_pct)).alias("capture_pct"),
-                                 F.lit(int(s.articles_per_month)).alias("articles_per_month"))
-                        for s in scenarios])
-    rows = inputs.where(F.col("baseline") > 0).select("*", F.explode(presets).alias("s"))
+    # Every combination is asked for; inputs has one row per brand and scope.
+    rows = inputs.where(F.col("baseline") > 0).crossJoin(scenarios.select(F.struct(
+        "scenario", "target_pct", "fixes_per_month", "capture_pct", "articles_per_month").alias("s")))
     b = F.col("baseline").cast("double")
     a = F.when(F.col("yield_mean") == 0, F.lit(default_yield)).otherwise(F.col("yield_mean"))
     n_fix = F.col("s.fixes_per_month") * 3
@@ -208,3 +189,24 @@ def lead_lift(plan: DataFrame, inputs: DataFrame, gain: float = rules.CONVERSION
     return joined.select("brand", "scope", "scenario",
                          (F.col("lift") * F.col("conversion_rate")).alias("from_traffic"),
                          (F.col("baseline") * F.lit(gain)).alias("from_conversion"))
+
+
+def quarter_review(organic: DataFrame, scenarios: DataFrame, quarter: date = date(2026, 4, 1)) -> DataFrame:
+    """Whether organic traffic in the quarter from ``quarter`` reached each scenario's growth over the quarter before.
+
+    Both are means over the months with hits, rounded half even; scopes without
+    such a month in either quarter or without earlier traffic are left out.
+    """
+    start = F.lit(quarter)
+    later = (F.col("month") >= start) & (F.col("month") < F.add_months(start, 3))
+    earlier = (F.col("month") < start) & (F.col("month") >= F.add_months(start, -3))
+    means = organic.groupBy("brand", "scope").agg(
+        round_half_even(F.avg(F.when(earlier, F.col("sessions"))), 0).cast("bigint").alias("previous"),
+        round_half_even(F.avg(F.when(later, F.col("sessions"))), 0).cast("bigint").alias("actual"))
+    compared = means.where((F.col("previous") > 0) & F.col("actual").isNotNull()).crossJoin(
+        scenarios.select("scenario", "target_pct"))
+    target = F.col("previous") + round_half_up(F.col("previous") * F.col("target_pct") / F.lit(100.0)).cast("bigint")
+    return compared.withColumn("target", target).select(
+        "brand", "scope", "scenario", "previous", "actual", "target", (F.col("actual") - F.col("target")).alias("gap"),
+        (F.lit(100.0) * (F.col("actual") - F.col("previous")) / F.col("previous")).alias("growth_pct"),
+        (F.col("actual") >= F.col("target")).alias("reached"))

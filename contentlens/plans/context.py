@@ -4,7 +4,7 @@
 result at most once per instance (as a lazy DataFrame). The report functions
 in :mod:`contentlens.plans.reports` take ``(spark, tables_dir)`` and pick the
 frame they need; the batch jobs reuse one instance across all sections and
-materialize the hot facts with :func:`contentlens.session.materialize`.
+store the hot facts with :func:`contentlens.session.stored`.
 """
 
 from __future__ import annotations
@@ -215,6 +215,22 @@ class Reports:
     def mart_slice(self) -> DataFrame:
         return marts.mart_slice(self.market_top_pages)
 
+    @cached_property
+    def traffic_slice(self) -> DataFrame:
+        return marts.traffic_slice(self.market_traffic, first=rules.SLICE_START, last=rules.SLICE_END)
+
+    @cached_property
+    def category_slice(self) -> DataFrame:
+        return marts.category_slice(self.market_categories, market="USA")
+
+    @cached_property
+    def referral_slice(self) -> DataFrame:
+        return marts.referral_slice(self.ai_referrals)
+
+    @cached_property
+    def gap_slice(self) -> DataFrame:
+        return marts.gap_slice(self.query_opportunities)
+
     # -- leads and MQLs ----------------------------------------------------------
     @cached_property
     def leads(self) -> DataFrame:
@@ -256,6 +272,14 @@ class Reports:
     def mql_summary(self) -> DataFrame:
         return mql.mql_summary(self.mqls)
 
+    @cached_property
+    def mql_sheet_errors(self) -> DataFrame:
+        return mql.sheets_without_header(self.table("tracker_export"), self.table("tracker_archive"))
+
+    @cached_property
+    def mql_first_leads(self) -> DataFrame:
+        return mql.mql_first_leads(self.mqls, self.leads)
+
     @cached_property
     def mql_roster(self) -> DataFrame:
         return funnels.mql_roster(self.mqls)
@@ -318,6 +342,14 @@ class Reports:
     def range_top_pages(self) -> DataFrame:
         return ranges.range_top_pages(self.top_pages, self.month_weights)
 
+    @cached_property
+    def range_views_by_region(self) -> DataFrame:
+        return ranges.range_views_by_region(self.daily, [(self.range_start, self.range_end), rules.SHORT_RANGE])
+
+    @cached_property
+    def range_region_top_pages(self) -> DataFrame:
+        return ranges.range_region_top_pages(self.top_pages, self.month_weights)
+
     @cached_property
     def range_opportunities(self) -> DataFrame:
         return ranges.range_opportunities(self.gap_candidates, self.month_weights)
@@ -348,18 +380,18 @@ class Reports:
         return velocity.velocity_inputs(self.brands_with_events, self.organic_baseline, self.article_yield,
                                         self.uplift_inventory, self.conversion_rates, self.optimization_actions)
 
-    @cached_property
-    def scenario_presets(self) -> tuple[rules.Scenario, ...]:
-        return velocity.load_scenarios(self.scenarios)
-
     @cached_property
     def velocity_plan(self) -> DataFrame:
-        return velocity.velocity_plan(self.velocity_inputs, self.scenario_presets)
+        return velocity.velocity_plan(self.velocity_inputs, self.scenarios)
 
     @cached_property
     def velocity_forecast(self) -> DataFrame:
         return velocity.velocity_forecast(self.velocity_plan, self.organic_monthly, self.axis)
 
+    @cached_property
+    def quarter_review(self) -> DataFrame:
+        return velocity.quarter_review(self.organic_monthly, self.scenarios)
+
     @cached_property
     def lead_lift(self) -> DataFrame:
         return velocity.lead_lift(self.velocity_plan, self.velocity_inputs)

@@ -3,15 +3,16 @@ MQL records, lead ingestion and keyword research records.
 
 Each job takes ``(spark, tables_dir)`` plus an optional ``target_dir``; by
 default results go to ``<spark.checkpoint.dir>/contentlens/<digest of tables_dir>``,
-the shared folder the cluster names for durable intermediate data. Hot facts
-reused by many sections are checkpointed there too, which cuts their lineage
-so a lost executor does not force a rescan of the raw exports.
+the shared folder the cluster names for durable intermediate data. Facts that
+many sections read are stored there too, so a lost executor does not force a
+rescan of the raw exports and each section reads only the columns it needs.
 """
 
 from __future__ import annotations
 
 import hashlib
 import traceback
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from contentlens import rules
 from contentlens.operators import mql as mql_ops
 from contentlens.operators.keywords import keyword_records
 from contentlens.plans.context import Reports
-from contentlens.session import checkpoint_dir, ensure_checkpoint_dir, materialize
+from contentlens.session import checkpoint_dir, stored
 from contentlens.sources.sinks import VersionedTable, replace_table, upsert_by_key
 from contentlens.sources.tables import table_path
 from contentlens.streaming.lead_ingest import ingest_leads, read_leads
@@ -69,7 +70,7 @@ def refresh_traffic_marts(spark: SparkSession, tables_dir: str, target_dir: str
     """
     root = _target(spark, tables_dir, target_dir, "marts")
     reports = Reports(spark, tables_dir)
-    reports.replace("event_fact", materialize(reports.event_fact))
+    reports.replace("event_fact", stored(reports.event_fact, "event-fact"))
     counts = []
     for mart, report in MART_TABLES:
         path = replace_table(getattr(reports, report), f"{root}/{mart}")
@@ -85,37 +86,52 @@ def _section_frame(reports: Reports, section: str) -> DataFrame:
     return getattr(reports, SECTION_SOURCES.get(section, section))
 
 
-def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+def _in_order(frame: DataFrame):
+    """The rows of a brand as a list, by the columns up to the rank if there is one, else by all in turn."""
+    columns = [c for c in frame.columns if c != "brand"]
+    keys = columns[:columns.index("rank") + 1] if "rank" in columns else columns
+    if "month" in columns and "month" not in keys:
+        keys = [*keys, "month"]
+    rows = F.sort_array(F.collect_list(F.struct(F.struct(*keys).alias("key"), F.struct(*columns).alias("row"))))
+    return F.transform(rows, lambda r: r["row"])
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+                      reports: Reports | None = None) -> DataFrame:
     """Build one JSON document per brand with every v2 section and report section sizes.
 
     Each section is computed and stored on its own; a failing section is
     recorded as an error entry and the others still complete. Documents carry
     the brand's label, domain, as-of time and section errors, and replace the
     stored documents whole. Lead sections are empty for brands without inbound
-    mail; brands missing from the registry get no document.
+    mail; brands missing from the registry get no document. Every document has
+    every section as a list in order, an empty one for a failed section.
     """
     root = _target(spark, tables_dir, target_dir, "dashboard")
-    reports = Reports(spark, tables_dir)
+    reports = reports or Reports(spark, tables_dir)
     for fact in ("event_fact", "attributed", "search", "leads", "mqls", "ranked_actions"):
-        reports.replace(fact, materialize(getattr(reports, fact)))
+        try:
+            reports.replace(fact, stored(getattr(reports, fact), fact.replace("_", "-")))
+        except Exception:  # the sections that need this fact will fail, and only they
+            traceback.print_exc()
     brands = reports.brands.select("brand", "label", "domain", "inbound")
     inbound = brands.where(F.col("inbound")).select("brand")
-    stored: dict[str, DataFrame] = {}
+    sections: dict[str, DataFrame] = {}
     errors: dict[str, str] = {}
     for section in DASHBOARD_SECTIONS:
         try:
             frame = _section_frame(reports, section)
             frame = frame.join(inbound if section in LEAD_SECTIONS else brands.select("brand"), "brand", "left_semi")
             path = replace_table(frame, f"{root}/sections/{section}")
-            stored[section] = spark.read.parquet(path)
+            sections[section] = spark.read.parquet(path)
             # Later sections build on this one: read the stored result instead of recomputing it.
-            reports.replace(SECTION_SOURCES.get(section, section), stored[section])
+            reports.replace(SECTION_SOURCES.get(section, section), sections[section])
         except Exception as exc:  # a failing section must not fail the refresh
-            errors[section] = f"{type(exc).__name__}: {exc}"[:500]
+            errors[section] = f"{type(exc).__name__}: {exc}"
             traceback.print_exc()
 
     sizes = [df.groupBy("brand").agg(F.count(F.lit(1)).alias("rows")).withColumn("section", F.lit(name))
-             for name, df in stored.items()]
+             for name, df in sections.items()]
     spine = brands.select("brand").withColumn("section", F.explode(F.array(*[F.lit(s) for s in DASHBOARD_SECTIONS])))
     error_map = F.create_map(*[F.lit(x) for pair in errors.items() for x in pair]) if errors else None
     summary = spine
@@ -132,21 +148,25 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
 
     documents = brands.select("brand", "label", "domain",
                               F.lit(reports.as_of).cast("timestamp").alias("as_of"))
-    for name, df in stored.items():
-        body = df.groupBy("brand").agg(F.collect_list(F.struct(*[c for c in df.columns if c != "brand"])).alias(name))
-        documents = documents.join(body, "brand", "left")
+    for name in DASHBOARD_SECTIONS:
+        if name in sections:
+            body = sections[name].groupBy("brand").agg(_in_order(sections[name]).alias(name))
+            kind = body.schema[name].dataType
+            documents = documents.join(body, "brand", "left").withColumn(name, F.coalesce(name, F.array().cast(kind)))
+        else:
+            documents = documents.withColumn(name, F.array().cast("array<string>"))
     error_list = F.array(*[F.struct(F.lit(k).alias("section"), F.lit(v).alias("error")) for k, v in errors.items()])
     documents = documents.withColumn("errors", error_list)
     VersionedTable(spark, f"{root}/documents").write(documents, fmt="json")
     return summary
 
 
-def sync_mqls(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+def sync_mqls(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+              reports: Reports | None = None) -> DataFrame:
     """Turn tracker sheets into MQL records, upsert them by (brand, email) keeping each
-    record's first ``created_at``, store a new version and report sheets without a header."""
+    record's first ``created_at``, and store a new version."""
     root = _target(spark, tables_dir, target_dir, "mql")
-    reports = Reports(spark, tables_dir)
-    replace_table(mql_ops.sheets_without_header(reports.located_sheets), f"{root}/sheet_errors")
+    reports = reports or Reports(spark, tables_dir)
     table = VersionedTable(spark, f"{root}/records")
     merged = upsert_by_key(table.read(), reports.mqls, ["brand", "email"], preserve=("created_at",))
     path = table.write(merged)
@@ -156,7 +176,6 @@ def sync_mqls(spark: SparkSession, tables_dir: str, target_dir: str | None = Non
 def lead_ingest(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the mailbox export into the lead table and return the table's current content."""
     root = _target(spark, tables_dir, target_dir, "leads")
-    ensure_checkpoint_dir(spark)
     brands = Reports(spark, tables_dir).brands
     ingest_leads(spark, table_path(tables_dir, "form_messages"), brands, f"{root}/table", f"{root}/checkpoint",
                  rules.AS_OF)
@@ -167,9 +186,52 @@ def store_keyword_records(spark: SparkSession, tables_dir: str, target_dir: str
     """Write one nested research record per keyword request and return the flat report."""
     root = _target(spark, tables_dir, target_dir, "keywords")
     reports = Reports(spark, tables_dir)
-    reports.replace("seo_items", materialize(reports.seo_items))
-    reports.replace("page_text", materialize(reports.page_text))
+    reports.replace("seo_items", stored(reports.seo_items, "seo-items"))
+    reports.replace("page_text", stored(reports.page_text, "page-text"))
     records = keyword_records(reports.keyword_report, reports.serp_top, reports.serp_backlinks,
                               reports.backlink_opportunities, reports.content_term_gap, reports.gap_review_parse)
     VersionedTable(spark, f"{root}/records").write(records, fmt="json")
     return reports.keyword_report
+
+
+def refresh_all(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Run the whole refresh: market marts, leads, MQL records and dashboard documents.
+
+    The later steps use the leads and records that the earlier ones stored. A
+    step that fails does not stop the next. Returns one row per step and stores
+    each step's latest status with the time of its last success.
+    """
+    reports = Reports(spark, tables_dir)
+
+    def traffic() -> int:
+        return refresh_traffic_marts(spark, tables_dir, target_dir).agg(F.sum("rows_written")).first()[0]
+
+    def inbound() -> int:
+        reports.replace("leads", lead_ingest(spark, tables_dir, target_dir))
+        return reports.leads.count()
+
+    def mql() -> int:
+        reports.replace("mqls", sync_mqls(spark, tables_dir, target_dir, reports))
+        return mql_ops.tracker_records(reports.located_sheets).count()
+
+    def dashboard() -> int:
+        refresh_dashboard(spark, tables_dir, target_dir, reports)
+        return reports.brands.count()
+
+    outcomes = []
+    for number, step in enumerate((traffic, inbound, mql, dashboard), 1):
+        try:
+            outcomes.append((number, step.__name__, "ok", step(), ""))
+        except Exception as exc:  # recorded, and the next step runs
+            traceback.print_exc()
+            outcomes.append((number, step.__name__, "error", 0, f"{type(exc).__name__}: {exc}"))
+    result = spark.createDataFrame(outcomes, "step_no int, worker string, status string, rows_written bigint, message string")
+    table = VersionedTable(spark, _target(spark, tables_dir, target_dir, "status"))
+    now = F.lit(datetime.now(timezone.utc))
+    latest = result.withColumn("finished_at", now).withColumn("last_success", F.when(F.col("status") == "ok", now))
+    earlier = table.read()
+    if earlier is not None:
+        latest = (latest.join(earlier.select("worker", F.col("last_success").alias("before")), "worker", "left")
+                  .withColumn("last_success", F.coalesce("last_success", "before")).drop("before"))
+    table.write(latest)
+    return result

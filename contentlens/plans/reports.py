@@ -313,81 +313,38 @@ def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest run, last success and staleness per loader feed."""
     return Reports(spark, tables_dir).feed_freshness
 
+def traffic_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly market traffic between two months, in order."""
+    return Reports(spark, tables_dir).traffic_slice
 
-REPORT_NAMES = (
-    "event_fact",
-    "search_fact",
-    "month_axis",
-    "daily_traffic",
-    "monthly_traffic",
-    "category_monthly",
-    "page_monthly",
-    "top_pages",
-    "monthly_overview",
-    "views_by_region",
-    "attribute_ai_sessions",
-    "ai_daily",
-    "ai_source_monthly",
-    "ai_region_monthly",
-    "ai_sources_by_region",
-    "ai_category_monthly",
-    "ai_top_pages",
-    "ai_funnel",
-    "ai_referrals",
-    "ai_referral_totals",
-    "market_traffic",
-    "market_pages",
-    "market_categories",
-    "market_top_pages",
-    "query_opportunities",
-    "mart_slice",
-    "gap_candidates",
-    "page_queries",
-    "diagnose_pages",
-    "optimization_actions",
-    "uplift_inventory",
-    "inbound_leads",
-    "lead_asset_types",
-    "lead_segments",
-    "leads_by_type",
-    "leads_by_month",
-    "recent_leads",
-    "tracker_header_map",
-    "mql_summary",
-    "mql_roster",
-    "top_lead_assets",
-    "asset_funnel",
-    "lead_funnel",
-    "windowed_funnel",
-    "range_monthly_traffic",
-    "spread_months_to_days",
-    "range_trend",
-    "range_totals",
-    "range_regions",
-    "range_categories",
-    "range_ai_categories",
-    "range_ai_share",
-    "range_top_pages",
-    "range_opportunities",
-    "slice_presets",
-    "organic_monthly",
-    "article_yield",
-    "organic_baseline",
-    "conversion_rates",
-    "velocity_inputs",
-    "velocity_plan",
-    "velocity_forecast",
-    "lead_lift",
-    "seo_items",
-    "page_text",
-    "keyword_metrics",
-    "serp_top",
-    "serp_backlinks",
-    "backlinks_needed",
-    "backlink_opportunities",
-    "competitor_corpus",
-    "content_term_gap",
-    "gap_review_parse",
-    "keyword_report",
-    "feed_freshness",
-)
+def category_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content categories of one market, most sessions first."""
+    return Reports(spark, tables_dir).category_slice
+
+def referral_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All assistant referrals per brand, most sessions first."""
+    return Reports(spark, tables_dir).referral_slice
+
+def gap_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search queries with the greatest opportunity per brand."""
+    return Reports(spark, tables_dir).gap_slice
+
+def mql_sheet_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracker sheets, live and archived, that have no usable header row."""
+    return Reports(spark, tables_dir).mql_sheet_errors
+
+def mql_first_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every MQL that also sent a form, its first lead."""
+    return Reports(spark, tables_dir).mql_first_leads
+
+def range_views_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views per region in a long and a short date range."""
+    return Reports(spark, tables_dir).range_views_by_region
+
+def range_region_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top pages of every region and category for a date range."""
+    return Reports(spark, tables_dir).range_region_top_pages
+
+def quarter_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether organic traffic reached each scenario's growth target over the quarter before."""
+    return Reports(spark, tables_dir).quarter_review

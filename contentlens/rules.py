@@ -208,6 +208,11 @@ FUNNEL_START = date(2026, 2, 1)
 FUNNEL_END = date(2026, 5, 1)
 # A range with at most this many observed days is trended by day, else by month.
 DAILY_TREND_MAX_DAYS = 62
+# Months of the served traffic slice.
+SLICE_START = date(2026, 2, 1)
+SLICE_END = date(2026, 4, 1)
+# A range short enough for daily views.
+SHORT_RANGE = (date(2026, 6, 1), date(2026, 6, 14))
 
 
 @dataclass(frozen=True)

@@ -184,6 +184,7 @@ TABLE_SCHEMAS = {
     "search_site": SEARCH_SITE,
     "form_messages": FORM_MESSAGES,
     "tracker_export": TRACKER_EXPORT,
+    "tracker_archive": TRACKER_EXPORT,
     "keyword_requests": KEYWORD_REQUESTS,
     "crawled_pages": CRAWLED_PAGES,
     "seo_responses": SEO_RESPONSES,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC everywhere, adaptive execution with skew
@@ -51,11 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+def stored(df: DataFrame, name: str = "fact") -> DataFrame:
+    """``df`` written once as Parquet to the shared checkpoint folder and read back.
 
-    Used by the batch jobs for facts that many sections reuse, so a lost
-    executor does not force a rescan of the raw exports.
+    Cuts the lineage: an executor lost later costs a read, not the work before
+    it, and each reader takes only the columns that it needs.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that the whole cluster shares")
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -3,10 +3,12 @@
 New export files are read as a file stream with the declared schema. Each
 micro-batch is parsed into leads and upserted by (brand, message id) into a
 versioned lead table: a redelivered id replaces its row, late mail is
-accepted (there is no watermark), and leads are never deleted. Versions are
-named after the batch id and built from the newest version before it, so a
-batch replayed after a restart rewrites the same version with the same
-content. The query's checkpoint records which files were consumed.
+accepted (there is no watermark), and leads are never deleted. Each batch adds
+a version on top of the newest one; since a message replaces itself, a batch
+that is replayed after a restart, or after its checkpoint was lost, changes
+nothing. The query's checkpoint records which files were consumed. A single
+export file has a checkpoint for each state of the file, so an export that is
+replaced under the same name is read again.
 """
 
 from __future__ import annotations
@@ -24,25 +26,29 @@ LEAD_SCHEMA = ("brand string, id string, email string, description string, segme
                "received_at timestamp, raw_subject string")
 
 
-def upsert_leads(spark: SparkSession, batch: DataFrame, brands: DataFrame, table_root: str, batch_id: int,
+def upsert_leads(spark: SparkSession, batch: DataFrame, brands: DataFrame, table_root: str,
                  as_of: datetime = rules.AS_OF) -> None:
-    """Parse one batch of mail and write lead version ``batch_id`` = previous version + batch."""
+    """Parse one batch of mail and write the newest leads plus the batch as the next version."""
     table = VersionedTable(spark, table_root)
     incoming = inbound_leads(batch, brands, as_of)
-    current = table.read(before=batch_id)
+    current = table.read()
     merged = upsert_by_key(current, incoming, ["brand", "id"], order=["received_at", "raw_subject"])
-    table.write(merged, batch_id)
+    table.write(merged)
 
 
-def stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
-    """File streams read folders: a folder streams as is; a single export file
-    streams from its parent folder restricted to that file name."""
+def stream_location(spark: SparkSession, source: str) -> tuple[str, str | None, str]:
+    """Folder to stream, file name to restrict it to, and a name for the file's present state.
+
+    File streams read folders: a folder streams as is, a single export file
+    from its parent folder restricted to that file name.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path) and fs.getFileStatus(path).isFile():
-        return path.getParent().toString(), path.getName()
-    return source, None
+        status = fs.getFileStatus(path)
+        return path.getParent().toString(), path.getName(), f"{status.getModificationTime()}-{status.getLen()}"
+    return source, None, "folder"
 
 
 def ingest_leads(spark: SparkSession, source: str, brands: DataFrame, table_root: str, checkpoint: str,
@@ -51,7 +57,7 @@ def ingest_leads(spark: SparkSession, source: str, brands: DataFrame, table_root
     reader = spark.readStream.schema(schemas.FORM_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, pattern = stream_location(spark, source)
+    folder, pattern, state = stream_location(spark, source)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     else:
@@ -60,11 +66,11 @@ def ingest_leads(spark: SparkSession, source: str, brands: DataFrame, table_root
     stream = reader.parquet(folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_leads(spark, batch, brands, table_root, batch_id, as_of)
+        upsert_leads(spark, batch, brands, table_root, as_of)
 
     query = (stream.writeStream
              .foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint)
+             .option("checkpointLocation", f"{checkpoint}/{state}")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

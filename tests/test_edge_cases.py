@@ -5,9 +5,10 @@ All rows here are made up for the tests: brands, addresses, pages and mail.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contentlens import rules, schemas
@@ -21,7 +22,19 @@ from contentlens.functions import (
     url_path,
 )
 from contentlens.functions.text import parse_mail_date, visible_text
-from contentlens.operators import attribution, events, freshness, keywords, leads, mql, ranking, search, velocity
+from contentlens.operators import (
+    attribution,
+    events,
+    freshness,
+    funnels,
+    keywords,
+    leads,
+    marts,
+    mql,
+    ranges,
+    search,
+    velocity,
+)
 
 
 def one_column(spark, values, name="v", dtype="string"):
@@ -249,7 +262,7 @@ def test_velocity_published_numbers(spark):
         "brand string, scope string, baseline bigint, yield_median double, yield_mean double, articles bigint, "
         "pages bigint, uplift_top10 bigint, uplift_top20 bigint, conversion_rate double, leads_per_month double, "
         "mqls bigint, actions array<struct<rank:int,path:string,uplift:bigint,play:string>>")
-    balanced = [s for s in rules.SCENARIOS if s.scenario == "Balanced"]
+    balanced = spark.createDataFrame([("Balanced", 20.0, 6, 25.0, 5)], schemas.SCENARIOS)
     plan = velocity.velocity_plan(inputs, balanced)
     row = plan.collect()[0]
     assert (row["lift"], row["potential"], row["from_fixes"], row["matured"]) == (1080, 200, 50, 59)
@@ -263,15 +276,112 @@ def test_velocity_published_numbers(spark):
     assert points == [5400, 5616, 6480, 6539]
 
 
-def test_rank_by_matches_window(spark):
-    rows = [("b%d" % (i % 3), f"e{i:03d}", i % 2 == 0, None if i % 5 == 0 else f"c{i % 7}") for i in range(200)]
-    df = spark.createDataFrame(rows, "brand string, email string, matched_lead boolean, company string")
+def test_every_scenario_gives_a_plan(spark):
+    inputs = spark.createDataFrame([("a", "All", 100, 5.0, 10, [])],
+                                   "brand string, scope string, baseline bigint, yield_mean double, uplift_top20 bigint, "
+                                   "actions array<struct<rank:int,path:string,uplift:bigint,play:string>>")
+    scenarios = spark.createDataFrame([(f"s{i}", float(i), 6, 25.0, 5) for i in range(100)], schemas.SCENARIOS)
+    lifts = {r["scenario"]: r["lift"] for r in velocity.velocity_plan(inputs, scenarios).collect()}
+    assert lifts == {f"s{i}": i for i in range(100)}
+
+
+def test_roster_ranks_every_record(spark):
+    wide = F.repeat(F.lit("x"), 200)
+    mqls = spark.range(60_000).select(
+        F.concat(F.lit("b"), F.col("id") % 3).alias("brand"), F.format_string("e%05d", (F.col("id") * 7919) % 60_000).alias("email"),
+        wide.alias("name"), F.when(F.col("id") % 5 != 0, F.concat(F.lit("c"), F.hash("id") % 500)).alias("company"),
+        wide.alias("status"), wide.alias("owner"), (F.col("id") % 2 == 0).alias("matched_lead"))
     order = [F.desc("matched_lead"), F.asc_nulls_last("company"), F.asc("email")]
-    ranked = ranking.rank_by(df.repartition(7), ["brand"], order, partitions=5)
-    from pyspark.sql import Window
-    expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("brand").orderBy(*order)))
-    assert sorted(map(tuple, ranked.select("brand", "email", "rank").collect())) == \
-        sorted(map(tuple, expected.select("brand", "email", "rank").collect()))
+    expected = mqls.select("brand", "email", F.row_number().over(Window.partitionBy("brand").orderBy(*order)).alias("rank"))
+    ranked = funnels.mql_roster(mqls).select("brand", "email", "rank")
+    assert ranked.count() == 60_000 and ranked.exceptAll(expected).isEmpty()
+
+
+def test_busy_session_is_spread_over_tasks(spark):
+    hits = spark.range(20_000).select(
+        F.lit("b").alias("brand"), F.when(F.col("id") % 2 == 0, "busy").otherwise(F.col("id").cast("string")).alias("session"),
+        F.date_add(F.lit(date(2026, 1, 1)), (F.col("id") % 28).cast("int")).alias("event_date"), F.lit(date(2026, 1, 1)).alias("month"),
+        F.lit("USA").alias("region"), F.lit("Blogs").alias("category"), F.concat(F.lit("/p"), F.col("id") % 90).alias("path"),
+        F.lit("page_view").alias("event_name"), F.when(F.col("id") == 4, "Gemini").alias("assistant"))
+    attributed = attribution.attribute_ai_sessions(hits.repartition(4))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        tasks = [r["count"] for r in attributed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(tasks) == 10_000 and len(tasks) >= 4 and max(tasks) < 5_000
+
+
+def test_fractional_numbers_keep_a_response(spark):
+    body = ('{"status_code": 20000, "tasks": [{"status_code": 20000, "result": [{"items": ['
+            '{"keyword": "a", "keyword_difficulty": 41.5}, {"keyword": "b", "keyword_difficulty": 7}]}]}]}')
+    rows = spark.createDataFrame([("keyword_difficulty", "r1", None, body), ("keyword_difficulty", "r2", None, "{cut")], schemas.SEO_RESPONSES)
+    got = sorted((r["request_key"], r["keyword"], r["keyword_difficulty"], r["error"]) for r in keywords.seo_items(rows).collect())
+    assert got == [("r1", "a", 41, None), ("r1", "b", 7, None), ("r2", None, None, "unparseable")]
+
+
+def test_shared_result_url_counts_once(spark):
+    serp = spark.createDataFrame([("r", 1, "u", "d"), ("r", 2, "u", "d")], "request_id string, position int, url string, domain string")
+    items = spark.createDataFrame([(keywords.REFERRERS_ENDPOINT, "r|u", i, f"x{i}", 9 - i, 1, "2026", False) for i in range(1, 4)],
+                                  "endpoint string, request_key string, item_no int, domain string, rank int, backlinks bigint, "
+                                  "first_seen string, is_lost boolean")
+    got = sorted((r["position"], r["domain"]) for r in keywords.backlink_opportunities(serp, items).collect())
+    assert got == [(1, "x1"), (2, "x2"), (3, "x3")]
+
+
+def test_market_slices(spark):
+    traffic = spark.createDataFrame([("a", m, date(2026, i, 1), i) for m in ("USA", "APAC") for i in range(1, 6)],
+                                    "brand string, market string, month date, sessions bigint")
+    rows = marts.traffic_slice(traffic, "ALL", date(2026, 2, 1), date(2026, 3, 1)).collect()
+    assert sorted((r["rank"], r["month"].month, r["market"]) for r in rows) == [(1, 2, "APAC"), (2, 2, "USA"), (3, 3, "APAC"), (4, 3, "USA")]
+    assert marts.traffic_slice(traffic, "usa").isEmpty() and marts.traffic_slice(traffic, "USA").count() == 5
+    referrals = spark.createDataFrame([("a", "Gemini", "/b", date(2026, 1, 1), 5, 1), ("a", "Claude", "/b", date(2026, 1, 1), 5, 1),
+                                       ("a", "Claude", "/a", date(2026, 1, 1), 9, 1)],
+                                      "brand string, assistant string, path string, month date, sessions bigint, users bigint")
+    ranked = sorted((r["rank"], r["assistant"], r["path"]) for r in marts.referral_slice(referrals).collect())
+    assert ranked == [(1, "Claude", "/a"), (2, "Claude", "/b"), (3, "Gemini", "/b")]
+
+
+def test_sheets_without_header(spark):
+    live = spark.createDataFrame([("a", "s1", "t", [["Title"], None, [None, "Work EMAIL"]]), ("a", "s2", "t", [["E-mail"], ["x"]]),
+                                  ("a", "s3", "t", [])], schemas.TRACKER_EXPORT)
+    late = spark.createDataFrame([("a", "s4", None, [[""]] * 6 + [["email"]])], schemas.TRACKER_EXPORT)
+    got = sorted((r["source"], r["sheet_id"], r["row_count"]) for r in mql.sheets_without_header(live, late).collect())
+    assert got == [("tracker_archive", "s4", 7), ("tracker_export", "s2", 2)]
+
+
+def test_first_leads_of_mqls(spark):
+    day = [datetime(2026, 3, d) for d in range(1, 4)]
+    leads_ = spark.createDataFrame([("a", "2", "x@e", "Guide", day[1]), ("a", "1", "x@e", "Demo", day[1]), ("a", "3", "x@e", "Other", day[2]),
+                                    ("a", "0", "x@e", "Undated", None), ("b", "9", "x@e", "Guide", day[0])],
+                                   "brand string, id string, email string, description string, received_at timestamp")
+    mqls = spark.createDataFrame([("a", "x@e", "X", "Converted"), ("a", "y@e", "Y", None)],
+                                 "brand string, email string, company string, status string")
+    row, = mql.mql_first_leads(mqls, leads_).collect()
+    assert (row["leads"], row["lead_id"], row["description"], row["first_lead_at"], row["last_lead_at"], row["converted"]) == (
+        4, "1", "Demo", day[1], day[2], True)
+
+
+def test_quarter_review(spark):
+    organic = spark.createDataFrame([("a", "All", date(2026, m, 1), s) for m, s in ((1, 100), (2, 101), (4, 120), (5, 0), (6, 240))]
+                                    + [("a", "USA", date(2026, 4, 1), 5)], "brand string, scope string, month date, sessions bigint")
+    scenarios = spark.createDataFrame([("up", 20.0, 1, 1.0, 1), ("far", 21.0, 1, 1.0, 1)], schemas.SCENARIOS)
+    got = {r["scenario"]: (r["previous"], r["actual"], r["target"], r["gap"], r["growth_pct"], r["reached"])
+           for r in velocity.quarter_review(organic, scenarios).collect()}
+    assert got == {"up": (100, 120, 120, 0, 20.0, True), "far": (100, 120, 121, -1, 20.0, False)}
+
+
+def test_views_by_region_for_ranges(spark):
+    daily = spark.createDataFrame([("a", scope, date(2026, 1, 1) + timedelta(days=d), 1) for d in range(90) for scope in ("All", "USA")],
+                                  "brand string, scope string, date date, views bigint")
+    spans = [(date(2026, 3, 10), date(2026, 1, 2)), (date(2026, 1, 5), date(2026, 1, 6))]
+    got = sorted((r["range_start"], r["period"], r["views_usa"], r["views_row"]) for r in ranges.range_views_by_region(daily, spans).collect())
+    assert got == [(date(2026, 1, 2), date(2026, 1, 1), 30, 0), (date(2026, 1, 2), date(2026, 2, 1), 28, 0),
+                   (date(2026, 1, 2), date(2026, 3, 1), 10, 0), (date(2026, 1, 5), date(2026, 1, 5), 1, 0), (date(2026, 1, 5), date(2026, 1, 6), 1, 0)]
 
 
 def test_greatest_title_skips_empty_and_keeps_untitled_pages(spark):

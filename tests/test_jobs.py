@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from contentlens import schemas
 from contentlens.operators import events, leads, traffic
 from contentlens.plans import jobs, reports
+from contentlens.plans.context import Reports
 from contentlens.sources.sinks import VersionedTable, upsert_by_key
 from contentlens.streaming.lead_ingest import ingest_leads, read_leads, upsert_leads
 from tests.conftest import rows_of
@@ -37,9 +40,10 @@ def test_stream_equals_batch_and_restart_is_idempotent(spark, tables_root):
     ingest_leads(spark, source, brands, table, ckpt)
     expected = rows_of(reports.inbound_leads(spark, path).collect())
     assert rows_of(read_leads(spark, table).collect()) == expected
-    # Replaying the last batch rebuilds an equivalent version from the same base.
-    last = VersionedTable(spark, table).versions()[-1]
-    upsert_leads(spark, drops[-1], brands, table, last)
+    # Replaying the last batch, or all of them after the checkpoint was lost, changes nothing.
+    upsert_leads(spark, drops[-1], brands, table)
+    assert rows_of(read_leads(spark, table).collect()) == expected
+    ingest_leads(spark, source, brands, table, os.path.join(work, "new-ckpt"))
     assert rows_of(read_leads(spark, table).collect()) == expected
 
 
@@ -113,3 +117,53 @@ def test_dashboard_sizes_match_reports_and_documents_hold_sections(spark, tables
         assert doc["label"] is not None and doc["domain"] is not None and doc["as_of"] is not None
         assert len(doc["daily_traffic"] or []) == sizes[(brand, "daily_traffic")]
         assert list(doc["errors"] or []) == []
+
+
+def _copied_tables(tables_root, target, without=()):
+    """The smallest tables as links in a new folder, but for those named."""
+    for name in os.listdir(os.path.join(tables_root, "sf0.001")):
+        if name not in without:
+            os.symlink(os.path.join(tables_root, "sf0.001", name), os.path.join(target, name))
+    return str(target)
+
+
+def test_dashboard_with_a_missing_table(spark, tables_root, tmp_path):
+    (tmp_path / "in").mkdir()
+    path = _copied_tables(tables_root, tmp_path / "in", without=("tracker_export.parquet",))
+    summary = jobs.refresh_dashboard(spark, path, str(tmp_path)).collect()
+    failed = {r["section"] for r in summary if r["error"]}
+    assert failed == {"conversion_rates", "velocity_inputs", "top_lead_assets", "mql_summary", "lead_funnel"}
+    for doc in VersionedTable(spark, os.path.join(str(tmp_path), "dashboard", "documents")).read(fmt="json").collect():
+        assert all(doc[section] is not None for section in jobs.DASHBOARD_SECTIONS)
+        assert {e["section"] for e in doc["errors"]} == failed
+        months = [(r["region"], r["month"]) for r in doc["monthly_traffic"]]
+        assert months == sorted(months)
+        assert [r["rank"] for r in doc["ai_top_pages"]] == list(range(1, len(doc["ai_top_pages"]) + 1))
+
+
+def test_replaced_export_is_read_again(spark, tables_root, tmp_path):
+    mail = os.path.join(tables_root, "sf0.001", "form_messages.parquet")
+    (tmp_path / "in").mkdir()
+    path = _copied_tables(tables_root, tmp_path / "in", without=("form_messages.parquet",))
+    export = os.path.join(path, "form_messages.parquet")
+    pq.write_table(pq.read_table(mail).slice(0, 10), export)
+    first = jobs.lead_ingest(spark, path, str(tmp_path)).count()
+    pq.write_table(pq.read_table(mail), export)
+    stored = jobs.lead_ingest(spark, path, str(tmp_path))
+    assert rows_of(stored.collect()) == rows_of(reports.inbound_leads(spark, path).collect()) and stored.count() > first
+
+
+def test_mql_sync_rerun_keeps_first_times(spark, tables_root, tmp_path):
+    path = os.path.join(tables_root, "sf0.001")
+    first = jobs.sync_mqls(spark, path, str(tmp_path)).drop("raw").collect()
+    later = Reports(spark, path, as_of=datetime(2026, 7, 9, tzinfo=timezone.utc))
+    again = jobs.sync_mqls(spark, path, str(tmp_path), later).drop("raw").collect()
+    times = {(r["brand"], r["email"]): r["created_at"] for r in first}
+    assert first and {(r["brand"], r["email"]): r["created_at"] for r in again} == times
+
+
+def test_refresh_all_reports_every_step(spark, tables_root, tmp_path):
+    path = os.path.join(tables_root, "sf0.001")
+    rows = [tuple(r) for r in jobs.refresh_all(spark, path, str(tmp_path)).orderBy("step_no").collect()]
+    assert [r[:3] for r in rows] == [(1, "traffic", "ok"), (2, "inbound", "ok"), (3, "mql", "ok"), (4, "dashboard", "ok")]
+    assert rows[1][3] == reports.inbound_leads(spark, path).count() and rows[3][3] == 4
