@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentlens.llm.storage import stored
+from contentlens.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

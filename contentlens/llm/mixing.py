@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentlens.llm.storage import stored
+from contentlens.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 LAYOUT_PARTS = 256  # in which a source's words are summed, so that no task sorts a whole source

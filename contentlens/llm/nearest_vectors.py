@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentlens.llm.storage import stored
+from contentlens.session import stored
 
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
