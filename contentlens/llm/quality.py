@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 PIECE_BYTES = 1024          # texts are compressed in such pieces, so that the dictionaries count throughout
 DICTIONARY_BYTES = 1 << 19
-EXCERPT_BYTES = 600         # of each text that goes into a dictionary, taken at a place that differs by document
+EXCERPT_CHARACTERS = 4000   # at most so many of a text go into a dictionary, from a place that differs by document
+LEAST_EXCERPT = 600         # shorter excerpts of more texts than fit are not worth it
 TRAINING_DOCUMENTS = 12_000  # at most so many labelled documents are learned from, chosen by a hash of their id
 
 
@@ -61,6 +62,12 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.difference(text) + self.offset, -35, 35))))
 
 
+def _dictionary(texts: pd.Series) -> bytes:
+    """The texts in a row, each cut to its share of the dictionary."""
+    share = max(LEAST_EXCERPT, DICTIONARY_BYTES // max(len(texts), 1))
+    return b"".join(t.encode("utf-8", "surrogatepass")[:share] for t in texts)[:DICTIONARY_BYTES]
+
+
 def fit_curve(differences: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
     """Slope and offset of the logistic curve, by Newton's method with a slight pull to zero."""
     x = np.column_stack([100 * differences, np.ones(len(differences))])
@@ -89,13 +96,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     examples = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
                 .withColumn("place", F.xxhash64("doc_id", F.lit(1))))
     size = F.length("text")
-    start = (F.pmod(F.shiftrightunsigned("place", 1), F.greatest(size - EXCERPT_BYTES, F.lit(0)) + 1) + 1).cast("int")
+    start = (F.pmod(F.shiftrightunsigned("place", 1), F.greatest(size - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1).cast("int")
     excerpts = (examples.where(F.col("place") % 2 == 0)
-                .select("quality", "place", F.substring("text", start, F.lit(EXCERPT_BYTES)).alias("excerpt")).toPandas()
+                .select("quality", "place", F.substring("text", start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt")).toPandas()
                 .sort_values(["place", "excerpt"]))
-    good, bad = (b"".join(t.encode("utf-8", "surrogatepass") for t in excerpts["excerpt"][excerpts["quality"] == label])
-                 [:DICTIONARY_BYTES] for label in (1, 0))
-    model = QualityModel(good, bad)
+    model = QualityModel(*(_dictionary(excerpts["excerpt"][excerpts["quality"] == label]) for label in (1, 0)))
 
     def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -52,7 +52,7 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0,
     """FTRL-proximal over examples given as distinct feature indexes, in the given order."""
     z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
 
-    def weights(of: np.ndarray | slice) -> np.ndarray:
+    def weights(of: np.ndarray) -> np.ndarray:
         rate = (beta + np.sqrt(n[of])) / alpha + l2
         return -np.sign(z[of]) * np.maximum(np.abs(z[of]) - l1, 0) / rate
 
@@ -63,9 +63,8 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0,
             squares = n[features]
             z[features] += gradient - (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / alpha * w
             n[features] = squares + gradient**2
-    fitted = weights(slice(None))
-    features = np.flatnonzero(fitted).astype(np.int32)
-    return ToxicityModel(features, fitted[features])
+    features = np.flatnonzero((z > l1) | (z < -l1)).astype(np.int32)
+    return ToxicityModel(features, weights(features))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
