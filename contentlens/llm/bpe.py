@@ -142,7 +142,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, column: str = "token_ids"
     def encode(texts: pd.Series) -> pd.Series:
         return texts.map(load_tokenizer(tokenizer_path).encode)
 
-    return docs.withColumn(column, encode("text"))
+    # Declared so that Spark does not encode again for each use of the column.
+    return docs.withColumn(column, encode.asNondeterministic()("text"))
 
 
 def decode_tokens(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", column: str = "decoded") -> DataFrame:
