@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACES = re.compile(r"\s\s")
-CACHED_WORDS = 200_000  # of each kind, twice, in a Python worker; about 100 MB
+CACHED_WORDS = 80_000  # of each kind, twice, in a Python worker; about 40 MB
 
 
 def byte_characters() -> list[str]:
