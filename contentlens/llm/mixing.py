@@ -62,14 +62,14 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
                  shards: int = 16, blocks_per_shard: int = 256, seed: int = 0) -> DataFrame:
     """Which words of every document (``doc_id``, ``source``, ``text``) go where in the mixture.
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and
-    ``pieces``: an array of ``copy``, ``shard``, ``place`` (of the block in its shard),
+    Returns ``doc_id``, ``source``, ``text_hash``, ``size`` (words), ``source_size``, ``target``
+    and ``pieces``: an array of ``copy``, ``shard``, ``place`` (of the block in its shard),
     ``first_word`` and ``n_words``. The same rows and seed give the same plan.
 
     Null and empty texts have no words and no pieces. A null source is a source
-    of its own. Rows that repeat an id take part one by one.
+    of its own. Rows that repeat an id, or have none, take part one by one.
     """
-    sized = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+    sized = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                    "mixture-sizes")
     targets = stored(source_targets(sized, weights, share, limit), "mixture-targets")
     total = F.sum("target").over(Window.partitionBy())
@@ -82,13 +82,13 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     named = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
     sources = quotas.withColumn("key", named).join(dealt.select(named.alias("key"), "blocks"), "key", "left").drop("source")
 
-    mixed = F.xxhash64(F.lit(seed), "doc_id")
+    mixed = F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_hash"))
     laid = sized.withColumn("key", named).withColumn("mixed", mixed).withColumn("part", F.pmod("mixed", F.lit(LAYOUT_PARTS)))
     before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (laid.groupBy("key", "part").agg(F.sum("size").alias("held"))
              .select("key", "part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("part_start"))
              .join(sources, "key"))
-    inside = Window.partitionBy("key", "part").orderBy("mixed", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("key", "part").orderBy("mixed", "doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     spread = (laid.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(parts, ["key", "part"])
               .withColumn("start", F.col("part_start") + F.col("inside")))
 
@@ -108,7 +108,7 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
             "array<struct<copy:int,shard:int,place:int,first_word:bigint,n_words:bigint>>"))
 
     copies = [pieces_of(copy) for copy in range(-int(-limit // 1))]
-    return spread.select("doc_id", "source", "size", "source_size", "target", F.concat(*copies).alias("pieces"))
+    return spread.select("doc_id", "source", "text_hash", "size", "source_size", "target", F.concat(*copies).alias("pieces"))
 
 
 def taken_words(pieces="pieces"):
@@ -117,9 +117,15 @@ def taken_words(pieces="pieces"):
 
 
 def draw_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Whole documents in the proportions of ``plan``: each as many times as its words are taken, rounded."""
-    copies = (plan.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-              .select("doc_id", F.round(taken_words() / F.col("size")).cast("int").alias("mixture_copies"))
-              .groupBy("doc_id").agg(F.max("mixture_copies").alias("mixture_copies")).where(F.col("mixture_copies") > 0))
-    return (docs.join(copies, "doc_id").withColumn("mixture_copies", F.explode(F.array_repeat(F.lit(0), F.col("mixture_copies"))))
+    """Whole documents in the proportions of ``plan``: each as many times as its words are taken, rounded.
+
+    A row is found in the plan by its id, source and text, null or not; rows
+    equal in all three come equally often.
+    """
+    copies = (plan.where(F.col("size") > 0)
+              .groupBy(F.col("doc_id").alias("planned_id"), F.col("source").alias("planned_source"), F.col("text_hash").alias("planned_text"))
+              .agg(F.max(F.round(taken_words() / F.col("size")).cast("int")).alias("mixture_copies")).where(F.col("mixture_copies") > 0))
+    same = (F.col("doc_id").eqNullSafe(F.col("planned_id")) & F.col("source").eqNullSafe(F.col("planned_source"))
+            & (F.xxhash64("text") == F.col("planned_text")))
+    return (docs.join(copies, same).withColumn("mixture_copies", F.explode(F.array_repeat(F.lit(0), F.col("mixture_copies"))))
             .select(*docs.columns))

@@ -60,6 +60,13 @@ def test_drawn_documents(documents):
     assert copies == {i: n for i, n in expected.items() if n}
 
 
+def test_documents_without_id_are_drawn(spark):
+    rows = spark.createDataFrame([(None, None, "a b c"), (None, "s", "d e"), (None, "s", "f g"), (1, "s", "h i")],
+                                 "doc_id long, source string, text string")
+    drawn = draw_documents(rows, plan_mixture(rows, share=2.0))
+    assert sorted(r.text for r in drawn.collect()) == ["a b c"] * 2 + ["d e"] * 2 + ["f g"] * 2 + ["h i"] * 2
+
+
 def test_odd_rows(spark, no_documents):
     assert plan_mixture(no_documents).collect() == []
     rows = spark.createDataFrame([(1, None, None), (2, "a", ""), (3, "b", "x y"), (3, "b", "x y")], "doc_id long, source string, text string")
