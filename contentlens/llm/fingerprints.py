@@ -50,18 +50,26 @@ def changed_paragraphs(one: Column, other: Column) -> Column:
         F.filter(places, lambda i: ~F.get(a, i - 1).eqNullSafe(F.get(b, i - 1))))
 
 
+def _range_of(doc_id: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are not above ``doc_id``, by halving; null for null."""
+    listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))))
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step - 1) <= doc_id, at + step).otherwise(at))
+    return F.when(doc_id.isNotNull(), found if bounds else F.lit(0))
+
+
 def with_following(docs: DataFrame, fingerprint: str = "fingerprint") -> DataFrame:
     """``doc_id``, ``text`` and ``fingerprint`` of each document and, as ``next_*``, of the one with the next smaller id.
 
-    After the smallest id comes the largest. Ids are cut into ranges that tasks
-    sort on their own; each range also gets the first document of the range
+    After the smallest id comes the largest. Ids are cut into ranges of about as
+    many documents, which tasks sort on their own; each range also gets the first document of the range
     below it. Rows without an id follow each other in the order of their texts.
     """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    buckets = max(1, min(MOST_BUCKETS, (count or 0) // BUCKET_DOCUMENTS))
-    width = ((high or 0) - (low or 0)) // buckets + 1
+    buckets = max(1, min(MOST_BUCKETS, docs.agg(F.count("doc_id")).first()[0] // BUCKET_DOCUMENTS))
+    quantiles = docs.approxQuantile("doc_id", [i / buckets for i in range(1, buckets)], 0.25 / buckets) if buckets > 1 else []
+    bounds = sorted({min(int(q), (1 << 63) - 1) for q in quantiles})
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    placed = texts.withColumn("bucket", F.floor((F.col("doc_id") - (low or 0)) / width).cast("long"))
+    placed = texts.withColumn("bucket", _range_of(F.col("doc_id"), bounds))
     upward = Window.orderBy("bucket")
     tops = (placed.where(F.col("doc_id").isNotNull()).groupBy("bucket").agg(F.max("doc_id").alias("doc_id"))
             .select("doc_id", F.coalesce(F.lead("bucket").over(upward), F.min("bucket").over(Window.partitionBy())).alias("bucket")))

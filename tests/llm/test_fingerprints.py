@@ -1,5 +1,7 @@
 """Merkle fingerprints: equality, likeness and the places of edits."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from contentlens.llm.fingerprints import changed_paragraphs, likeness, with_fingerprint, with_following
@@ -25,6 +27,19 @@ def test_following_over_many_ranges(spark):
     assert {int(r.text): int(r.next_text) for r in found} == {i: (i - 1) % 3000 for i in range(3000)}
 
 
+def test_far_outlier_leaves_ranges_small(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, 1L << 60, id) as doc_id", "cast(id as string) as text")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = with_following(rows).select("text", "next_text", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {int(r.text): int(r.next_text) for r in found} == {i: i - 1 if i > 1 else 0 for i in range(1, 20_000)} | {0: 19_999}
+    assert max(Counter(r.task for r in found).values()) < 10_000
+
+
 def test_likeness_and_edits(spark):
     rows = spark.createDataFrame([("One a. Two b.\nThree c.\n\nFour d. Five.", "One a. Two b.\nThree x.\n\nFour d. Five."), ("a b", "c d"), ("", "")],
                                  "a string, b string")
