@@ -8,19 +8,19 @@ changed since is a no-op, so nothing has to be removed from the queue.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-SPACES = re.compile(r"\s\s")
-CACHED_WORDS = 80_000  # of each kind, twice, in a Python worker; about 40 MB
+from contentlens.llm.words import Recent, WordSplitter, by_length, newer_characters
+
+PLACE = (1 << 32) - 1  # the part of a queue entry that tells where the pair starts; the rank is above it
 
 
 def byte_characters() -> list[str]:
@@ -37,59 +37,55 @@ def byte_characters() -> list[str]:
 class BytePairTokenizer:
     """Encoder and decoder of a byte-level BPE vocabulary in the JSON format of the tokenizers library."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, newer: str = ""):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         vocabulary, added = content["model"]["vocab"], {t["content"]: t["id"] for t in content["added_tokens"]}
         characters = byte_characters()
         byte_of = {c: bytes([b]) for b, c in enumerate(characters)}
         self._byte_ids = [vocabulary[c] for c in characters]
-        self._merges = {(vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-                        for rank, (left, right) in enumerate(content["model"]["merges"])}
+        merges = content["model"]["merges"]
+        self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._merged = [vocabulary[left + right] for left, right in merges]
         self._strings = {i: b"".join(byte_of[c] for c in token) for token, i in vocabulary.items()}
         self._strings |= {i: token.encode() for token, i in added.items()}
         self._added = added
         self._added_pattern = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
-        self._words = _Recent(lambda word: b"".join(i.to_bytes(4, "little") for i in self.merge(word.encode("utf-8", "surrogatepass"))))
-        self._chunks = _Recent(lambda chunk: self._encode_words(" " + chunk))
+        self._split = WordSplitter(newer)
+        self._words = Recent(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes())
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the pair with the lowest rank, leftmost first, merges until none is left."""
         symbols = [self._byte_ids[b] for b in word]
-        following = list(range(1, len(word) + 1))
-        previous = list(range(-1, len(word) - 1))
-        merges = self._merges
-        queue = [(*merges[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+        end = len(symbols)
+        following = list(range(1, end + 1))
+        previous = list(range(-1, end - 1))
+        ranks, merged = self._ranks, self._merged
+        queue = [ranks[pair] << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
         heapify(queue)
-        # The rank comes first, and equal ranks have equal results, so places decide ties.
         while queue:
-            _, merged, i, pair = heappop(queue)
+            entry = heappop(queue)
+            rank, i = entry >> 32, entry & PLACE
             after = following[i]
-            if after == len(word) or (symbols[i], symbols[after]) != pair:
+            if after == end or ranks.get((symbols[i], symbols[after])) != rank:
                 continue  # stale: one of the two has merged with another neighbour
-            symbols[i], symbols[after] = merged, -1
+            symbol = symbols[i] = merged[rank]
+            symbols[after] = -1
             after = following[i] = following[after]
-            if after < len(word):
+            if after < end:
                 previous[after] = i
-                pair = merged, symbols[after]
-                if pair in merges:
-                    heappush(queue, (*merges[pair], i, pair))
+                rank = ranks.get((symbol, symbols[after]))
+                if rank is not None:
+                    heappush(queue, rank << 32 | i)
             before = previous[i]
             if before >= 0:
-                pair = symbols[before], merged
-                if pair in merges:
-                    heappush(queue, (*merges[pair], before, pair))
+                rank = ranks.get((symbols[before], symbol))
+                if rank is not None:
+                    heappush(queue, rank << 32 | before)
         return [s for s in symbols if s >= 0]
 
-    def _encode_words(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, WORDS.findall(text)))
-
     def _encode_plain(self, text: str) -> bytes:
-        if text[:1].isspace() or text[-1:].isspace() or SPACES.search(text):
-            return self._encode_words(text)
-        # Every space stands alone between two words, and words start at spaces: whole chunks can be looked up.
-        first, *chunks = text.split(" ")
-        return self._encode_words(first) + b"".join(map(self._chunks.__getitem__, chunks))
+        return b"".join(map(self._words.__getitem__, self._split(text)))
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of the whole text as little-endian unsigned 32-bit integers; added tokens are recognised."""
@@ -107,29 +103,10 @@ class BytePairTokenizer:
         return b"".join(map(self._strings.__getitem__, memoryview(packed or b"").cast("I"))).decode("utf-8", "replace")
 
 
-class _Recent(dict):
-    """Results of ``compute`` for the keys used lately; bounded, since rare words never end."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute, self._older = compute, {}
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self._older = dict(self)
-            self.clear()
-        found = self._older.get(key)
-        if found is None:
-            found = self._compute(key)
-        if len(key) <= 64:
-            self[key] = found
-        return found
-
-
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> BytePairTokenizer:
+def load_tokenizer(path: str, newer: str = "") -> BytePairTokenizer:
     """The tokenizer of a vocabulary file, loaded once per process."""
-    return BytePairTokenizer(path)
+    return BytePairTokenizer(path, newer)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, column: str = "token_ids") -> DataFrame:
@@ -138,9 +115,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, column: str = "token_ids"
     The vocabulary file must be readable at ``tokenizer_path`` on every
     machine. Null and empty texts have no tokens.
     """
+    newer = newer_characters()
+
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(load_tokenizer(tokenizer_path).encode)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in by_length(batches):
+            yield texts.map(load_tokenizer(tokenizer_path, newer).encode)
 
     # Declared so that Spark does not encode again for each use of the column.
     return docs.withColumn(column, encode.asNondeterministic()("text"))
@@ -153,3 +133,20 @@ def decode_tokens(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids",
         return packed.map(load_tokenizer(tokenizer_path).decode)
 
     return docs.withColumn(column, decode(ids))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, column: str = "coded") -> DataFrame:
+    """``docs`` with a struct in ``column``: the packed ``ids`` of the whole ``text`` and the ``text`` they decode to.
+
+    One Python step does both, with one vocabulary and one set of caches.
+    """
+    newer = newer_characters()
+
+    @F.pandas_udf("ids binary, text string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = load_tokenizer(tokenizer_path, newer)
+        for texts in by_length(batches):
+            ids = [tokenizer.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "text": [tokenizer.decode(i) for i in ids]})
+
+    return docs.withColumn(column, coded.asNondeterministic()("text"))

@@ -22,7 +22,8 @@ def _lines():
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _lower(text):
+def lower_ascii(text):
+    """``text`` with A-Z as a-z; other letters stay."""
     # lower() agrees with A-Z alone on ASCII text and is several times faster there.
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
@@ -42,7 +43,7 @@ def line_bitmaps(docs: DataFrame) -> DataFrame:
     lines = (docs.where(F.col("doc_id").isNotNull())
              .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines()).alias("place", "line"))
              .select("doc_id", "text_hash", "place", key.alias("line")).where(F.length("line") >= LEAST_CHARACTERS)
-             .withColumn("line", _lower(F.col("line")))
+             .withColumn("line", lower_ascii(F.col("line")))
              .select("doc_id", "text_hash", "place", F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"),
                      F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("spread")))
     # Within each group of documents all but the first with a line lose it; then the groups' first ones are compared.

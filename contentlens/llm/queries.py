@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlens.llm.bpe import decode_tokens, encode_texts
+from contentlens.llm.bpe import encode_and_decode
+from contentlens.llm.bpe_tree import encode_by_tree
 from contentlens.llm.fingerprints import likeness, with_fingerprint, with_following
-from contentlens.llm.line_dedup import drop_repeated_lines
+from contentlens.llm.line_dedup import drop_repeated_lines, lower_ascii
+from contentlens.llm.manifest import dataset_manifest, folded
 from contentlens.llm.mixing import plan_mixture, taken_words
 from contentlens.llm.near_duplicates import find_near_duplicates
 from contentlens.llm.nearest_vectors import nearest_vectors
@@ -17,6 +19,8 @@ from contentlens.llm.quality import score_quality, train_quality_model
 from contentlens.llm.secret_scan import find_secrets, listed
 from contentlens.llm.sharding import shard_documents
 from contentlens.llm.toxicity import score_toxicity, train_toxicity_model
+from contentlens.llm.vector_codes import compress_vectors
+from contentlens.session import stored
 
 ACCEPTED = 0.3  # scores from here on count as label 1
 
@@ -25,9 +29,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(parts: int):
@@ -54,13 +58,35 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _judged(score_toxicity(docs.select("doc_id", "text"), model, "score"), held_out)
 
 
+def _coded(rows: DataFrame, decoded: str) -> DataFrame:
+    return rows.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2(f"coded.{decoded}", 256).alias("decoded_sha256"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every text encoded and decoded again."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    path = tokenizer_file()
-    coded = decode_tokens(encode_texts(docs, path).drop("text"), path)
-    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _coded(encode_and_decode(docs, tokenizer_file()), "text")
+
+
+def document_rank_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every text encoded by a file of ranks, through a tree, and decoded again."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return _coded(encode_by_tree(docs, tokenizer_file("byte_bpe_50k.tiktoken")), "bytes")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaf, roots and proof of every document, and whether the text as received is the listed one.
+
+    A third of the documents, by their ids, are received in lower case.
+    """
+    lowered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    received = F.when(lowered, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    listed_docs = dataset_manifest(read(spark, tables_dir, "documents"), received)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return (listed_docs.withColumn("folded_root", folded(F.col("received_leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,3 +141,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every vector, with its error and that of all vectors with the same label."""
+    coded, books = compress_vectors(read(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = stored(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")))
