@@ -66,12 +66,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     The other lines stay as they are, joined by line breaks; a null text becomes empty.
     """
     def kept(line, place):
-        bits = F.try_element_at("line_keep", F.floor(place / 64).cast("int"))
+        bits = F.try_element_at("keep", F.floor(place / 64).cast("int"))
         return F.coalesce(F.getbit(bits, (place % 64).cast("int")) == 1, F.lit(True))
 
-    maps = line_bitmaps(docs).select(F.col("doc_id").alias("line_doc"), F.col("text_hash").alias("line_text"),
-                                     F.col("n_dropped").alias("line_dropped"), F.col("keep").alias("line_keep"))
-    joined = docs.join(maps, (F.col("doc_id") == F.col("line_doc")) & (F.xxhash64("text") == F.col("line_text")), "left")
-    text = F.when(F.col("line_keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(_lines(), kept), "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.size(_lines()).cast("long").alias("n_lines"), F.coalesce("line_dropped", F.lit(0)).cast("long").alias("n_dropped"))
+    # The rows stay whole in a column of their own, so no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"), F.xxhash64("text").alias("hashed"))
+    maps = line_bitmaps(docs)
+    joined = rows.join(maps, (F.col("row.doc_id") == F.col("doc_id")) & (F.col("hashed") == F.col("text_hash")), "left")
+    text = F.when(F.col("keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(_lines(), kept), "\n"))
+    added = {"n_lines": F.size(_lines()).cast("long"), "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long")}
+    own = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in added]
+    return joined.select(*own, *(value.alias(name) for name, value in added.items()))

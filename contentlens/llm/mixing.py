@@ -117,15 +117,21 @@ def taken_words(pieces="pieces"):
 
 
 def draw_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Whole documents in the proportions of ``plan``: each as many times as its words are taken, rounded.
+    """Whole documents in the proportions of ``plan``, in the order of its shards and, within them, of its places.
 
-    A row is found in the plan by its id, source and text, null or not; rows
-    equal in all three come equally often.
+    A copy of a document comes where its first word was dealt to, if the mixture
+    takes at least half of its words. A row is found in the plan by its id,
+    source and text, null or not; rows equal in all three come equally often.
     """
-    copies = (plan.where(F.col("size") > 0)
-              .groupBy(F.col("doc_id").alias("planned_id"), F.col("source").alias("planned_source"), F.col("text_hash").alias("planned_text"))
-              .agg(F.max(F.round(taken_words() / F.col("size")).cast("int")).alias("mixture_copies")).where(F.col("mixture_copies") > 0))
-    same = (F.col("doc_id").eqNullSafe(F.col("planned_id")) & F.col("source").eqNullSafe(F.col("planned_source"))
-            & (F.xxhash64("text") == F.col("planned_text")))
-    return (docs.join(copies, same).withColumn("mixture_copies", F.explode(F.array_repeat(F.lit(0), F.col("mixture_copies"))))
-            .select(*docs.columns))
+    drawn = F.filter("pieces", lambda piece: (piece["first_word"] == 0)
+                     & (2 * (taken_words() - piece["copy"] * F.col("size")) >= F.col("size")))
+    # Of equal rows, all come as often and to the same places as the one that is taken most.
+    places = (plan.where(F.col("size") > 0).select("doc_id", "source", "text_hash", taken_words().alias("taken"), drawn.alias("places"))
+              .groupBy("doc_id", "source", "text_hash").agg(F.max_by("places", F.struct("taken", "places")).alias("places")))
+    # The rows stay whole in a column of their own, so no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("hashed"))
+    same = (F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+            & (F.col("hashed") == F.col("text_hash")))
+    return (rows.join(places, same).select("row", "text_hash", F.explode("places").alias("at"))
+            .select("row", "text_hash", "at.shard", "at.place")
+            .repartitionByRange("shard", "place", "text_hash").sortWithinPartitions("shard", "place", "text_hash").select("row.*"))

@@ -17,10 +17,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 1024          # texts are compressed in such pieces, so that the dictionaries count throughout
-DICTIONARY_BYTES = 1 << 19
-EXCERPT_CHARACTERS = 4000   # at most so many of a text go into a dictionary, from a place that differs by document
-LEAST_EXCERPT = 600         # shorter excerpts of more texts than fit are not worth it
+PIECE_BYTES = 512            # texts are compressed in such pieces, so that the dictionaries count throughout
+DICTIONARY_BYTES = 1 << 19   # of what the texts of a label have most in common
+LEVEL = 9                    # lower levels miss matches in the dictionaries
 TRAINING_DOCUMENTS = 12_000  # at most so many labelled documents are learned from, chosen by a hash of their id
 
 
@@ -32,7 +31,7 @@ class QualityModel:
     bad: bytes
     slope: float = 0.0
     offset: float = 0.0
-    _level: int = field(default=3, repr=False)
+    _level: int = field(default=LEVEL, repr=False)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "_compressors"}
@@ -62,10 +61,13 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.difference(text) + self.offset, -35, 35))))
 
 
-def _dictionary(texts: pd.Series) -> bytes:
-    """The texts in a row, each cut to its share of the dictionary."""
-    share = max(LEAST_EXCERPT, DICTIONARY_BYTES // max(len(texts), 1))
-    return b"".join(t.encode("utf-8", "surrogatepass")[:share] for t in texts)[:DICTIONARY_BYTES]
+def build_dictionary(texts: list[str]) -> bytes:
+    """What the whole ``texts`` have in common; if they are too few or too short to tell, all of them."""
+    samples = [data for data in (t.encode("utf-8", "surrogatepass") for t in texts) if data]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)
 
 
 def fit_curve(differences: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
@@ -85,8 +87,8 @@ def fit_curve(differences: np.ndarray, labels: np.ndarray, ridge: float = 1e-3)
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) marks.
 
-    Half of the chosen documents fill the dictionaries, the other half fit the
-    curve. Rows without an id or a label are left out; with no labelled rows
+    The dictionaries are built from half of the chosen documents, the other half
+    fit the curve; both use whole texts. Rows without an id or a label are left out; with no labelled rows
     every score is 0.5.
     """
     order = F.xxhash64("doc_id")
@@ -95,12 +97,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     # The choice is bounded, so every task can have it.
     examples = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
                 .withColumn("place", F.xxhash64("doc_id", F.lit(1))))
-    size = F.length("text")
-    start = (F.pmod(F.shiftrightunsigned("place", 1), F.greatest(size - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1).cast("int")
-    excerpts = (examples.where(F.col("place") % 2 == 0)
-                .select("quality", "place", F.substring("text", start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt")).toPandas()
-                .sort_values(["place", "excerpt"]))
-    model = QualityModel(*(_dictionary(excerpts["excerpt"][excerpts["quality"] == label]) for label in (1, 0)))
+
+    def dictionary(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = rows.sort_values(["place", "text"])["text"].tolist()
+        return pd.DataFrame({"quality": rows["quality"].iloc[:1], "content": [build_dictionary(texts)]})
+
+    built = dict(examples.where(F.col("place") % 2 == 0).groupBy("quality")
+                 .applyInPandas(dictionary, "quality int, content binary").collect())
+    model = QualityModel(*(bytes(built.get(label, b"")) for label in (1, 0)))
 
     def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -106,9 +106,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document go into the mixture of sources."""
+    """How many words of every document go into the mixture of sources, and to which shards and places."""
     plan = plan_mixture(read(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, limit=2.0)
-    return plan.select("doc_id", "size", "source_size", "target", taken_words().alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", taken_words().alias("taken"), "pieces")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

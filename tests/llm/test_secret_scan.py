@@ -44,3 +44,21 @@ def test_random_tokens_and_words(spark):
 def test_odd_rows(no_documents):
     found = find_secrets(no_documents)
     assert found.columns == [*no_documents.columns, "secrets"] and found.collect() == []
+
+
+def test_long_texts(spark):
+    """One token of a million characters, and many tokens."""
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    many = ["".join(rng.choices(letters, k=30)) for _ in range(20_000)]
+    rows = spark.createDataFrame([(1, "".join(rng.choices(letters, k=1_000_000))), (2, " ".join(many)), (3, "Ab" * 500_000)], "doc_id long, text string")
+    found = {r.doc_id: r.secrets for r in find_secrets(rows).select("doc_id", "secrets").collect()}
+    assert [(s.start, s.end) for s in found[1]] == [(0, 1_000_000)]
+    assert found[3] == []
+    assert len(found[2]) > 19_000 and all(s.token == many[s.start // 31] for s in found[2])
+
+
+def test_own_columns_stay(spark):
+    rows = spark.createDataFrame([("a", "b", "c", "d", "text")], "base string, tokens string, row string, secrets string, text string")
+    found = find_secrets(rows)
+    assert found.columns == ["base", "tokens", "row", "text", "secrets"] and found.first()[:3] == ("a", "b", "c")
