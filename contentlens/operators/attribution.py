@@ -2,8 +2,8 @@
 
 A session's label is the alphabetically greatest assistant seen on any of its
 hits. It comes from the few hits that have an assistant and is joined to all
-hits with a salt, so a session that holds a large share of all hits is spread
-over several tasks. Hits without a session never share a label: each keeps its
+hits. The few sessions that hold a large share of a brand's hits are found by a
+frequent-items sketch, and only they are spread over several tasks. Hits without a session never share a label: each keeps its
 own.
 """
 
@@ -18,11 +18,21 @@ from contentlens import rules
 from contentlens.operators.metrics import add_all_scope, with_regions, zero_fill
 
 ASSISTANT_COLUMNS = tuple(a.lower() for a in rules.ASSISTANTS)
-SESSION_SALTS = 16
+HUGE_SESSIONS = 16      # at most so many per brand can hold a large share of its hits
+HUGE_SHARE = 1 / HUGE_SESSIONS
+SESSION_SALTS = 16      # tasks that share a huge session
 ATTRIBUTED_COLUMNS = ("brand", "session", "event_date", "month", "region", "category", "path",
                       "event_name", "assistant")
 
 
+def huge_sessions(event_fact: DataFrame) -> DataFrame:
+    """``brand`` and ``session`` of the few sessions with a large share of their brand's hits."""
+    per_brand = (event_fact.where(F.col("session").isNotNull()).groupBy("brand")
+                 .agg(F.expr(f"approx_top_k(session, {HUGE_SESSIONS}, 4096)").alias("top"), F.count(F.lit(1)).alias("hits")))
+    return (per_brand.select("brand", "hits", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.col("hits") * HUGE_SHARE).select("brand", F.col("top.item").alias("session")))
+
+
 def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.ASSISTANTS) -> DataFrame:
     """Every hit of an assistant-referred session, labelled with that session's assistant.
 
@@ -37,11 +47,17 @@ def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.A
                       .agg(F.max(F.try_element_at(rank_of, F.col("assistant"))).alias("label_rank"))
                       .where(F.col("label_rank").isNotNull())
                       .select("brand", "session",
-                              F.element_at(F.array(*[F.lit(x) for x in ordered]), F.col("label_rank")).alias("label"),
-                              F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SESSION_SALTS - 1).cast("bigint"))).alias("salt")))
-    salt = F.pmod(F.xxhash64("event_date", "event_name", "path"), F.lit(SESSION_SALTS))
+                              F.element_at(F.array(*[F.lit(x) for x in ordered]), F.col("label_rank")).alias("label")))
+    # At most HUGE_SESSIONS rows per brand, so every task can have them.
+    huge = F.broadcast(huge_sessions(event_fact).withColumn("huge", F.lit(True)))
+    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(SESSION_SALTS - 1).cast("bigint"))
+    session_labels = (session_labels.join(huge, ["brand", "session"], "left")
+                      .withColumn("salt", F.explode(F.when(F.col("huge"), every_salt).otherwise(F.array(F.lit(0).cast("bigint")))))
+                      .drop("huge"))
+    # Hits are dealt by their place in the input: a client may repeat one and the same hit.
+    salt = F.when(F.col("huge"), F.pmod(F.monotonically_increasing_id(), F.lit(SESSION_SALTS))).otherwise(F.lit(0)).cast("bigint")
     in_sessions = (event_fact.where(F.col("session").isNotNull())
-                   .drop("assistant").withColumn("salt", salt)
+                   .drop("assistant").join(huge, ["brand", "session"], "left").withColumn("salt", salt).drop("huge")
                    .join(session_labels, ["brand", "session", "salt"])
                    .withColumnRenamed("label", "assistant"))
     loose = event_fact.where(F.col("session").isNull() & F.col("assistant").isNotNull())

@@ -1,8 +1,8 @@
 """Keyword research over stored vendor responses, crawled pages and review answers.
 
-Responses are parsed with an explicit JSON schema; malformed bodies are caught
-by the parser's corrupt-record column and reported as errors rather than
-dropped. Everything is keyed by request, so one job researches every keyword
+Responses are parsed as variants and each field is read on its own, so an odd
+value gives null in that field alone. Malformed bodies are reported as errors
+rather than dropped. Everything is keyed by request, so one job researches every keyword
 request at once.
 """
 
@@ -10,16 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from contentlens import rules, schemas
 from contentlens.functions import is_blank, trim_whitespace
@@ -31,20 +21,32 @@ VOLUME_ENDPOINT = "search_volume"
 BULK_BACKLINKS_ENDPOINT = "backlinks/bulk_referring_domains"
 REFERRERS_ENDPOINT = "backlinks/referring_domains"
 
-ITEM_FIELDS = ("type", "rank_group", "title", "url", "domain", "description", "keyword",
-               "keyword_difficulty", "search_volume", "target", "referring_domains", "backlinks", "rank",
-               "first_seen", "is_lost")
+ITEM_FIELDS = {
+    "type": "string", "rank_group": "int", "title": "string", "url": "string", "domain": "string",
+    "description": "string", "keyword": "string", "keyword_difficulty": "int", "search_volume": "bigint",
+    "target": "string", "referring_domains": "bigint", "backlinks": "bigint", "rank": "int",
+    "first_seen": "string", "is_lost": "boolean",
+}
+# Where a field is in an item, if not under its own name.
+ITEM_PATHS = {"search_volume": "keyword_info.search_volume"}
 
-_ENVELOPE = StructType([*schemas.SEO_ENVELOPE.fields, StructField("_corrupt_record", StringType(), True)])
 
+def _field(value: Column | str, path: str, kind: str) -> Column:
+    """The value at a JSON path of a variant; null if it is missing or does not fit ``kind``."""
+    return F.try_variant_get(F.col(value) if isinstance(value, str) else value, f"$.{path}", kind)
 
-def _with_doubles(kind: DataType) -> DataType:
-    """The same type with doubles for whole numbers, so that JSON numbers such as 41.5 can be read."""
-    if isinstance(kind, StructType):
-        return StructType([StructField(f.name, _with_doubles(f.dataType), True) for f in kind.fields])
-    if isinstance(kind, ArrayType):
-        return ArrayType(_with_doubles(kind.elementType))
-    return DoubleType() if isinstance(kind, (IntegerType, LongType)) else kind
+
+def _parsed(body: str) -> Column:
+    """The JSON object in a response's body, null if there is none."""
+    return F.when(F.ltrim(body).startswith("{"), F.try_parse_json(body))
+
+
+def _is_good(response: Column) -> Column:
+    """Whether envelope and first task (if any) of a parsed response report success."""
+    task = _field(response, "tasks[0]", "variant")
+    task_ok = F.coalesce(_field(response, "tasks[0].status_code", "bigint") == rules.SEO_OK_STATUS, F.lit(False))
+    good = (_field(response, "status_code", "bigint") == rules.SEO_OK_STATUS) & (task.isNull() | F.is_variant_null(task) | task_ok)
+    return F.coalesce(good, F.lit(False))
 
 
 def active_requests(requests: DataFrame) -> DataFrame:
@@ -60,22 +62,16 @@ def seo_items(responses: DataFrame) -> DataFrame:
     Equal fetch times are broken by a hash of the body, so the raw body never
     travels through the aggregation.
     """
-    parsed = responses.select(
-        "endpoint", "request_key", "fetched_at", "body",
-        F.from_json("body", _with_doubles(_ENVELOPE), {"columnNameOfCorruptRecord": "_corrupt_record",
-                                                       "mode": "PERMISSIVE"}).cast(_ENVELOPE).alias("r"))
-    corrupt = F.col("r").isNull() | F.col("r._corrupt_record").isNotNull()
-    first_task = F.get(F.col("r.tasks"), 0)
-    ok = (~corrupt & (F.col("r.status_code") == rules.SEO_OK_STATUS)
-          & (first_task.isNull() | (first_task["status_code"] == rules.SEO_OK_STATUS)))
-    error = (F.when(corrupt, F.lit("unparseable"))
-             .when(F.coalesce(F.col("r.status_code") != rules.SEO_OK_STATUS, F.lit(True)), F.col("r.status_message"))
-             .otherwise(first_task["status_message"]))
+    parsed = responses.select("endpoint", "request_key", "fetched_at", "body",
+                              _parsed("body").alias("r"))
+    ok, status = _is_good(F.col("r")), _field("r", "status_code", "bigint")
+    error = (F.when(F.col("r").isNull(), F.lit("unparseable"))
+             .when(F.coalesce(status != rules.SEO_OK_STATUS, F.lit(True)), _field("r", "status_message", "string"))
+             .otherwise(_field("r", "tasks[0].status_message", "string")))
     scored = parsed.select(
-        "endpoint", "request_key", "fetched_at", F.xxhash64("body").alias("body_hash"),
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        F.when(~F.coalesce(ok, F.lit(False)), error).alias("error"),
-        F.get(first_task["result"], 0)["items"].alias("items"),
+        "endpoint", "request_key", "fetched_at", F.xxhash64("body").alias("body_hash"), ok.alias("ok"),
+        F.when(~ok, error).alias("error"),
+        _field("r", "tasks[0].result[0].items", "array<variant>").alias("items"),
     )
     chosen = scored.groupBy("endpoint", "request_key").agg(
         F.max_by(F.struct("ok", "error", "items"), F.struct("ok", "fetched_at", "body_hash")).alias("c"))
@@ -83,14 +79,22 @@ def seo_items(responses: DataFrame) -> DataFrame:
             .select("endpoint", "request_key", F.posexplode("c.items").alias("pos", "item"))
             .select("endpoint", "request_key", (F.col("pos") + 1).cast("int").alias("item_no"),
                     F.lit(None).cast("string").alias("error"),
-                    *[(F.col("item.keyword_info.search_volume") if f == "search_volume"
-                       else F.col("item")[f]).alias(f) for f in ITEM_FIELDS]))
+                    *[_field("item", ITEM_PATHS.get(f, f), kind).alias(f) for f, kind in ITEM_FIELDS.items()]))
     bad = chosen.where(~F.col("c.ok")).select(
         "endpoint", "request_key", F.lit(None).cast("int").alias("item_no"), F.col("c.error").alias("error"),
         *[F.lit(None).cast(good.schema[f].dataType).alias(f) for f in ITEM_FIELDS])
     return good.unionByName(bad)
 
 
+def keyword_difficulties(responses: DataFrame, items: DataFrame) -> DataFrame:
+    """``keyword`` and ``kd``: the known difficulty that was fetched last, whichever request it was fetched for."""
+    fetched = (responses.where(F.col("endpoint") == DIFFICULTY_ENDPOINT).groupBy("endpoint", "request_key")
+               .agg(F.max(F.when(_is_good(_parsed("body")), F.col("fetched_at"))).alias("fetched_at")))
+    known = items.where((F.col("endpoint") == DIFFICULTY_ENDPOINT) & F.col("keyword_difficulty").isNotNull() & F.col("keyword").isNotNull())
+    return (known.join(fetched, ["endpoint", "request_key"]).groupBy("keyword")
+            .agg(F.max_by("keyword_difficulty", F.struct("fetched_at", "request_key", "item_no")).alias("kd")))
+
+
 def _first_item_field(items: DataFrame, endpoint: str, field: str) -> DataFrame:
     rows = items.where((F.col("endpoint") == endpoint) & F.col("item_no").isNotNull())
     return rows.groupBy(F.col("request_key").alias("request_id")).agg(F.min_by(field, "item_no").alias(field))

@@ -109,6 +109,36 @@ def diagnose_pages(queries: DataFrame) -> DataFrame:
                            ctr.alias("ctr_pct"), pos.alias("position"), verdict.alias("verdict"))
 
 
+def page_query_report(queries: DataFrame, diagnoses: DataFrame, difficulties: DataFrame) -> DataFrame:
+    """Every page's verdict and its top queries with their keyword difficulty (null when unknown).
+
+    ``difficulties`` has one row per ``keyword`` with its ``kd``; a query takes
+    the one of exactly the same keyword.
+    """
+    wanted = queries.select("query").distinct().join(difficulties, F.col("query") == F.col("keyword")).select("query", "kd")
+    columns = ("rank", "query", "impressions", "clicks", "ctr_pct", "position", "kd")
+    pages = (queries.join(wanted, "query", "left").groupBy("brand", "path")
+             .agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("queries"), F.bool_or(F.col("kd").isNotNull()).alias("kd_available")))
+    return (pages.join(diagnoses.select("brand", "path", "verdict"), ["brand", "path"])
+            .select("brand", "path", "verdict", "kd_available", "queries"))
+
+
+def competing_pages(search: DataFrame) -> DataFrame:
+    """Queries for which several pages of a brand are shown, and how the impressions are split among them."""
+    rows = search.where(F.col("query").isNotNull() & (F.col("query") != "") & F.col("path").isNotNull())
+    per_page = search_totals(rows, ["brand", "query", "path"])
+    page = F.struct((-F.col("clicks")).alias("by_clicks"), (-F.col("impressions")).alias("by_impressions"), "path", "impressions", "clicks",
+                    weighted_position("position_sum", "impressions").alias("position"))
+    per_query = (per_page.groupBy("brand", "query")
+                 .agg(F.count(F.lit(1)).alias("page_count"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                      F.array_sort(F.collect_list(page)).alias("pages"))
+                 .where(F.col("page_count") > 1))
+    lead = F.try_divide(F.col("pages")[0]["impressions"].cast("double"), F.col("impressions").cast("double"))
+    listed = F.transform("pages", lambda p: F.struct(p["path"], p["impressions"], p["clicks"], p["position"]))
+    return per_query.select("brand", "query", "page_count", "impressions", "clicks", lead.alias("lead_share"),
+                            listed.cast("array<struct<path:string,impressions:bigint,clicks:bigint,position:double>>").alias("pages"))
+
+
 def ranked_actions(search: DataFrame, axis: DataFrame, months: int = rules.ACTION_MONTHS) -> DataFrame:
     """All pages eligible for a click-through fix per scope, ranked by monthly uplift.
 

@@ -170,6 +170,15 @@ class Reports:
     def page_queries(self) -> DataFrame:
         return search.page_queries(self.search)
 
+    @cached_property
+    def page_query_report(self) -> DataFrame:
+        difficulties = keywords.keyword_difficulties(self.table("seo_responses"), self.seo_items)
+        return search.page_query_report(self.page_queries, self.diagnose_pages, difficulties)
+
+    @cached_property
+    def competing_pages(self) -> DataFrame:
+        return search.competing_pages(self.search)
+
     @cached_property
     def diagnose_pages(self) -> DataFrame:
         return search.diagnose_pages(self.page_queries)

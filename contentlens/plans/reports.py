@@ -125,6 +125,14 @@ def page_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's top search queries with clicks, CTR and position."""
     return Reports(spark, tables_dir).page_queries
 
+def page_query_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's top search queries with keyword difficulty, and the verdict on its clicks."""
+    return Reports(spark, tables_dir).page_query_report
+
+def competing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search queries for which several pages of one brand compete."""
+    return Reports(spark, tables_dir).competing_pages
+
 def diagnose_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict per page from its top query."""
     return Reports(spark, tables_dir).diagnose_pages

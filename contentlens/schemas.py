@@ -108,35 +108,6 @@ SEO_RESPONSES = _s(
     ("body", StringType()),
 )
 
-# One result item of any vendor endpoint; each endpoint fills its own subset.
-SEO_ITEM = _s(
-    ("type", StringType()),
-    ("rank_group", IntegerType()),
-    ("title", StringType()),
-    ("url", StringType()),
-    ("domain", StringType()),
-    ("description", StringType()),
-    ("keyword", StringType()),
-    ("keyword_difficulty", IntegerType()),
-    ("keyword_info", _s(("search_volume", LongType()))),
-    ("target", StringType()),
-    ("referring_domains", LongType()),
-    ("backlinks", LongType()),
-    ("rank", IntegerType()),
-    ("first_seen", StringType()),
-    ("is_lost", BooleanType()),
-)
-
-SEO_ENVELOPE = _s(
-    ("status_code", IntegerType()),
-    ("status_message", StringType()),
-    ("tasks", ArrayType(_s(
-        ("status_code", IntegerType()),
-        ("status_message", StringType()),
-        ("result", ArrayType(_s(("items", ArrayType(SEO_ITEM))))),
-    ))),
-)
-
 GAP_REVIEWS = _s(
     ("request_id", StringType()),
     ("created_at", TimestampType()),
