@@ -7,6 +7,8 @@ report downstream reads these two facts, never the raw nested data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ EVENT_FACT_COLUMNS = (
 )
 
 
-def flatten_events(web_events: DataFrame) -> DataFrame:
-    """One typed row per analytics hit (repeats kept).
+def flatten_events(web_events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per analytics hit (repeats kept), with the raw columns in ``keep`` after the others.
 
     * ``session`` is ``user_pseudo_id + '_' + ga_session_id``, null if either is null;
     * ``engaged`` is the string parameter ``session_engaged`` equal to ``'1'``;
@@ -54,6 +56,7 @@ def flatten_events(web_events: DataFrame) -> DataFrame:
         F.col("geo.country").alias("country"),
         event_param(params, "page_location")["string_value"].alias("page_location"),
         event_param(params, "page_title")["string_value"].alias("page_title"),
+        *keep,
     )
     return base.select(
         "brand", "event_date", month_start("event_date").alias("month"), "user_pseudo_id",
@@ -63,6 +66,7 @@ def flatten_events(web_events: DataFrame) -> DataFrame:
         region_of_country_name("country").alias("region"),
         category_by_pattern(url_path("page_location")).alias("category"),
         assistant_of_source("source").alias("assistant"),
+        *keep,
     )
 
 

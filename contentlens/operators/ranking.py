@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def rank_by(df: DataFrame, group: Sequence[str], order: Sequence[Column], bucket: Column,
-            rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col``: 1-based position of each row within ``group`` by ``order``.
+            rank_col: str = "rank", kind: str = "int") -> DataFrame:
+    """Add ``rank_col``: 1-based position of each row within ``group`` by ``order``, as an ``int`` or ``bigint``.
 
     ``bucket`` is a value that never falls along ``order``, such as the first
     letters of the first sort column. Rows are numbered within their bucket, and

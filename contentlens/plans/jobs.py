@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from contentlens import rules
 from contentlens.operators import mql as mql_ops
+from contentlens.operators import events, rollup
 from contentlens.operators.keywords import keyword_records
 from contentlens.plans.context import Reports
 from contentlens.session import checkpoint_dir, stored
 from contentlens.sources.sinks import VersionedTable, replace_table, upsert_by_key
-from contentlens.sources.tables import table_path
+from contentlens.sources.tables import scan_web_events, table_path
 from contentlens.streaming.lead_ingest import ingest_leads, read_leads
+from contentlens.streaming.session_ingest import ingest_sessions
 
 # Stored name of each v1 mart and the report that fills it.
 MART_TABLES = (
@@ -182,6 +184,49 @@ def lead_ingest(spark: SparkSession, tables_dir: str, target_dir: str | None = N
     return read_leads(spark, f"{root}/table")
 
 
+def session_ingest(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stream the analytics hits into the table of visits and return all visits."""
+    return ingest_sessions(spark, table_path(tables_dir, "web_events"), _target(spark, tables_dir, target_dir, "visits"))
+
+
+def refresh_daily_bitmaps(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Bring the stored daily bitmaps up to date and return those of all days.
+
+    Two columns of the hits tell which days are new or have changed since the
+    last run; only those days are read whole, and only their bitmaps are
+    written. A list of the days says in which run's files each one is current.
+    """
+    root = _target(spark, tables_dir, target_dir, "bitmaps")
+    numbers, bitmaps, days = (VersionedTable(spark, f"{root}/{name}") for name in ("numbers", "bitmaps", "days"))
+    hits = scan_web_events(spark, tables_dir)
+    now = hits.groupBy("event_date").agg(F.count(F.lit(1)).alias("hits"), F.bit_xor(F.xxhash64("brand", "event_timestamp")).alias("digest"))
+    before = days.read()
+    changed = now if before is None else now.join(before, ["event_date", "hits", "digest"], "left_anti")
+    # As many rows as the calendar has days.
+    dates = [r.event_date for r in changed.select("event_date").collect()]
+    if dates or before is None:
+        fresh = stored(events.flatten_events(hits.where(F.col("event_date").isin(dates))), "changed-days")
+        numbers.write(rollup.new_numbers(fresh, numbers.read_every()))
+        path = bitmaps.write(rollup.daily_bitmaps(fresh, numbers.read_every()))
+        current = now.withColumn("path", F.lit(path))
+        if before is not None:
+            kept = now.join(before, ["event_date", "hits", "digest"])
+            current = kept.unionByName(current.where(F.col("event_date").isin(dates)))
+        days.write(current)
+    current = days.read()
+    found = None
+    for path, held in current.groupBy("path").agg(F.collect_list("event_date").alias("dates")).collect():
+        part = spark.read.parquet(path).where(F.date_format("event_date", "yyyyMMdd").isin(held))
+        found = part if found is None else found.unionByName(part)
+    return found if found is not None else bitmaps.read()
+
+
+def traffic_rollup(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Exact monthly traffic per brand and region from stored daily bitmaps, of which a run refreshes only changed days."""
+    bitmaps = refresh_daily_bitmaps(spark, tables_dir, target_dir).withColumn("month", F.trunc("event_date", "month"))
+    return rollup.rolled_up(bitmaps, ["brand", "region", "month"])
+
+
 def store_keyword_records(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write one nested research record per keyword request and return the flat report."""
     root = _target(spark, tables_dir, target_dir, "keywords")

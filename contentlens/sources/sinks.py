@@ -101,6 +101,11 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.format(fmt).load(path)
 
+    def read_every(self) -> DataFrame | None:
+        """All versions together, each as it was last written, or None; for tables whose versions add to each other."""
+        latest = {version: name for version, _, name, ok in self._listing() if ok}
+        return self.spark.read.parquet(*(f"{self.root}/{name}" for name in latest.values())) if latest else None
+
     def write(self, df: DataFrame, version: int | None = None, fmt: str = "parquet") -> str:
         """Write ``df`` as a new version folder (default number: one above any existing) and return its path."""
         if version is None:
