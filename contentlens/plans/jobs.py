@@ -23,7 +23,7 @@ from contentlens.operators import events, rollup
 from contentlens.operators.keywords import keyword_records
 from contentlens.plans.context import Reports
 from contentlens.session import checkpoint_dir, stored
-from contentlens.sources.sinks import VersionedTable, replace_table, upsert_by_key
+from contentlens.sources.sinks import KeyedTable, VersionedTable, replace_table
 from contentlens.sources.tables import scan_web_events, table_path
 from contentlens.streaming.lead_ingest import ingest_leads, read_leads
 from contentlens.streaming.session_ingest import ingest_sessions
@@ -163,16 +163,25 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
     return summary
 
 
+def dashboard_documents(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Refresh the dashboard and return the stored documents: one per brand, with every section as a list."""
+    refresh_dashboard(spark, tables_dir, target_dir)
+    return VersionedTable(spark, f"{_target(spark, tables_dir, target_dir, 'dashboard')}/documents").read(fmt="json")
+
+
 def sync_mqls(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
               reports: Reports | None = None) -> DataFrame:
-    """Turn tracker sheets into MQL records, upsert them by (brand, email) keeping each
-    record's first ``created_at``, and store a new version."""
+    """Turn tracker sheets into MQL records and upsert them by (brand, email), keeping each record's first ``created_at``.
+
+    Live sheets without a usable header row are skipped and stored as ``sheet_errors``.
+    """
     root = _target(spark, tables_dir, target_dir, "mql")
     reports = reports or Reports(spark, tables_dir)
-    table = VersionedTable(spark, f"{root}/records")
-    merged = upsert_by_key(table.read(), reports.mqls, ["brand", "email"], preserve=("created_at",))
-    path = table.write(merged)
-    return spark.read.parquet(path).select(*mql_ops.MQL_COLUMNS)
+    replace_table(reports.mql_sheet_errors.where(F.col("source") == "tracker_export"), f"{root}/sheet_errors")
+    table = KeyedTable(spark, f"{root}/records", ["brand", "email"])
+    table.upsert(reports.mqls, preserve=("created_at",))
+    records = table.read()
+    return (reports.mqls if records is None else records).select(*mql_ops.MQL_COLUMNS)
 
 
 def lead_ingest(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -239,6 +248,12 @@ def store_keyword_records(spark: SparkSession, tables_dir: str, target_dir: str
     return reports.keyword_report
 
 
+def keyword_research_records(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the research records and return them: one per keyword request, with results, opportunities, gap terms and review."""
+    store_keyword_records(spark, tables_dir, target_dir)
+    return VersionedTable(spark, f"{_target(spark, tables_dir, target_dir, 'keywords')}/records").read(fmt="json")
+
+
 def refresh_all(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Run the whole refresh: market marts, leads, MQL records and dashboard documents.
 

@@ -4,12 +4,12 @@ Plain Parquet has no MERGE or atomic replace, so every stored table is a
 folder of versions ``<root>/v=<n>_<token>``. A write always goes to a new,
 uniquely named version folder and never touches existing files; readers take
 the newest version whose ``_SUCCESS`` marker exists, so a failed write is
-never read. Replacing a table is writing a new complete version; an upsert
-reads the current version, reduces old and new rows to one per key with an
-aggregate (``max_by``/``min_by``, combined partially on the map side) and
-writes the result as the next version. Naming a version after a stream batch
-id makes a replayed batch produce an equivalent version from the same base,
-so replays are idempotent. Pruning old versions is left to retention policy.
+never read. Replacing a table is writing a new complete version. A keyed table
+is cut into buckets by a hash of the key: an upsert reads the buckets that its
+rows fall into, reduces old and new rows to one per key with an aggregate
+(``max_by``/``min_by``, combined partially on the map side) and writes only
+these buckets; of every bucket the newest version counts. Pruning old versions
+is left to retention policy.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contentlens.session import stored
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -106,16 +108,49 @@ class VersionedTable:
         latest = {version: name for version, _, name, ok in self._listing() if ok}
         return self.spark.read.parquet(*(f"{self.root}/{name}" for name in latest.values())) if latest else None
 
-    def write(self, df: DataFrame, version: int | None = None, fmt: str = "parquet") -> str:
+    def write(self, df: DataFrame, version: int | None = None, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as a new version folder (default number: one above any existing) and return its path."""
         if version is None:
             listing = self._listing()
             version = max(v for v, _, _, _ in listing) + 1 if listing else 0
         path = f"{self.root}/v={version}_{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").format(fmt).save(path)
+        df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(path)
         return path
 
 
+class KeyedTable:
+    """One row per key, in ``buckets`` by a hash of the keys; the number of buckets is fixed for a table's life."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 32):
+        self.keys, self.buckets = list(keys), buckets
+        self._versions = VersionedTable(spark, root)
+
+    def bucket_paths(self) -> dict[int, str]:
+        """The folder with the current rows of each bucket that has any."""
+        spark, root = self._versions.spark, self._versions.root
+        current = {}
+        for _, _, name, complete in self._versions._listing():
+            if complete:
+                fs, folder = _hadoop_path(spark, f"{root}/{name}")
+                found = (status.getPath().getName() for status in fs.listStatus(folder))
+                current |= {int(f.removeprefix("bucket=")): f"{root}/{name}/{f}" for f in found if f.startswith("bucket=")}
+        return current
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The current rows, of all or of some buckets; None if there are none."""
+        paths = [path for bucket, path in self.bucket_paths().items() if buckets is None or bucket in buckets]
+        return self._versions.spark.read.parquet(*paths) if paths else None
+
+    def upsert(self, incoming: DataFrame, **options) -> None:
+        """Merge ``incoming`` by :func:`upsert_by_key`, which takes the ``options``; other buckets are neither read nor written."""
+        placed = stored(incoming.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")), "incoming")
+        touched = [r.bucket for r in placed.select("bucket").distinct().collect()]  # at most as many as there are buckets
+        if touched:
+            merged = upsert_by_key(self.read(touched), placed.drop("bucket"), self.keys, **options)
+            bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+            self._versions.write(merged.withColumn("bucket", bucket).repartition("bucket"), partition_by=["bucket"])
+
+
 def replace_table(df: DataFrame, root: str) -> str:
     """Make ``df`` the whole content of the table at ``root`` (a new version); returns its folder."""
     return VersionedTable(df.sparkSession, root).write(df)

@@ -2,9 +2,8 @@
 
 New export files are read as a file stream with the declared schema. Each
 micro-batch is parsed into leads and upserted by (brand, message id) into a
-versioned lead table: a redelivered id replaces its row, late mail is
-accepted (there is no watermark), and leads are never deleted. Each batch adds
-a version on top of the newest one; since a message replaces itself, a batch
+keyed lead table: a redelivered id replaces its row, late mail is
+accepted (there is no watermark), and leads are never deleted. Since a message replaces itself, a batch
 that is replayed after a restart, or after its checkpoint was lost, changes
 nothing. The query's checkpoint records which files were consumed. A single
 export file has a checkpoint for each state of the file, so an export that is
@@ -20,20 +19,20 @@ from pyspark.sql import functions as F
 
 from contentlens import rules, schemas
 from contentlens.operators.leads import inbound_leads
-from contentlens.sources.sinks import VersionedTable, upsert_by_key
+from contentlens.sources.sinks import KeyedTable
 
 LEAD_SCHEMA = ("brand string, id string, email string, description string, segment string, domain string, "
                "received_at timestamp, raw_subject string")
 
 
+def lead_table(spark: SparkSession, table_root: str) -> KeyedTable:
+    return KeyedTable(spark, table_root, ["brand", "id"])
+
+
 def upsert_leads(spark: SparkSession, batch: DataFrame, brands: DataFrame, table_root: str,
                  as_of: datetime = rules.AS_OF) -> None:
-    """Parse one batch of mail and write the newest leads plus the batch as the next version."""
-    table = VersionedTable(spark, table_root)
-    incoming = inbound_leads(batch, brands, as_of)
-    current = table.read()
-    merged = upsert_by_key(current, incoming, ["brand", "id"], order=["received_at", "raw_subject"])
-    table.write(merged)
+    """Parse one batch of mail into leads and merge them into the table."""
+    lead_table(spark, table_root).upsert(inbound_leads(batch, brands, as_of), order=["received_at", "raw_subject"])
 
 
 def stream_location(spark: SparkSession, source: str) -> tuple[str, str | None, str]:
@@ -52,7 +51,7 @@ def stream_location(spark: SparkSession, source: str) -> tuple[str, str | None,
 
 
 def ingest_leads(spark: SparkSession, source: str, brands: DataFrame, table_root: str, checkpoint: str,
-                 as_of: datetime = rules.AS_OF, max_files_per_trigger: int | None = None) -> VersionedTable:
+                 as_of: datetime = rules.AS_OF, max_files_per_trigger: int | None = None) -> None:
     """Process every export file available under ``source`` into the lead table, then stop."""
     reader = spark.readStream.schema(schemas.FORM_MESSAGES)
     if max_files_per_trigger:
@@ -74,12 +73,11 @@ def ingest_leads(spark: SparkSession, source: str, brands: DataFrame, table_root
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return VersionedTable(spark, table_root)
 
 
 def read_leads(spark: SparkSession, table_root: str) -> DataFrame:
     """The current lead table (empty when nothing was ingested yet)."""
-    current = VersionedTable(spark, table_root).read()
+    current = lead_table(spark, table_root).read()
     if current is None:
         return spark.createDataFrame([], LEAD_SCHEMA)
     return current.select(*[F.col(c) for c in ("brand", "id", "email", "description", "segment", "domain",

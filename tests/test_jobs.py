@@ -14,7 +14,7 @@ from contentlens import schemas
 from contentlens.operators import events, leads, traffic
 from contentlens.plans import jobs, reports
 from contentlens.plans.context import Reports
-from contentlens.sources.sinks import VersionedTable, upsert_by_key
+from contentlens.sources.sinks import KeyedTable, VersionedTable, upsert_by_key
 from contentlens.streaming.lead_ingest import ingest_leads, read_leads, upsert_leads
 from tests.conftest import rows_of
 
@@ -57,6 +57,35 @@ def test_upsert_keeps_first_created_at(spark):
     assert kept == [("a", "x@e", "old", 1), ("a", "y@e", "n", 2)]
 
 
+def test_upsert_writes_only_touched_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=8)
+    table.upsert(spark.range(500).selectExpr("id", "'old' AS v"))
+    before = table.bucket_paths()
+    changed = spark.createDataFrame([(7, "new"), (1000, "new")], "id bigint, v string")
+    for _ in range(2):  # a rerun changes nothing
+        table.upsert(changed)
+        rows = {r.id: r.v for r in table.read().collect()}
+        assert rows == {**dict.fromkeys(range(500), "old"), 7: "new", 1000: "new"} and table.read().count() == 501
+    after = table.bucket_paths()
+    assert len(before) == 8 and 1 <= sum(after[b] != before[b] for b in before) <= 2
+
+
+def test_mql_sync_reports_sheets_without_header(spark, tables_root, tmp_path):
+    path = os.path.join(tables_root, "sf0.01")
+    jobs.sync_mqls(spark, path, str(tmp_path))
+    errors = VersionedTable(spark, os.path.join(str(tmp_path), "mql", "sheet_errors")).read()
+    expected = reports.mql_sheet_errors(spark, path).where("source = 'tracker_export'")
+    assert rows_of(errors.collect()) == rows_of(expected.collect()) != []
+
+
+def test_research_records_are_nested(spark, tables_root, tmp_path):
+    path = os.path.join(tables_root, "sf0.001")
+    records = {r.request_id: r for r in jobs.keyword_research_records(spark, path, str(tmp_path)).collect()}
+    assert records.keys() == {r.request_id for r in reports.keyword_metrics(spark, path).collect()}
+    results = reports.serp_top(spark, path).groupBy("request_id").count().collect()
+    assert results and all(len(records[r.request_id].serp) == r["count"] for r in results)
+
+
 def test_marts_rerun_writes_same_tables(spark, tables_root):
     path = os.path.join(tables_root, "sf0.001")
     target = tempfile.mkdtemp(prefix="contentlens-marts-")
