@@ -71,11 +71,14 @@ def test_upsert_writes_only_touched_buckets(spark, tmp_path):
 
 
 def test_mql_sync_reports_sheets_without_header(spark, tables_root, tmp_path):
-    path = os.path.join(tables_root, "sf0.01")
-    jobs.sync_mqls(spark, path, str(tmp_path))
-    errors = VersionedTable(spark, os.path.join(str(tmp_path), "mql", "sheet_errors")).read()
-    expected = reports.mql_sheet_errors(spark, path).where("source = 'tracker_export'")
-    assert rows_of(errors.collect()) == rows_of(expected.collect()) != []
+    run = Reports(spark, os.path.join(tables_root, "sf0.001"))
+    live = run.table("tracker_export")
+    made_up = spark.createDataFrame([("orbitly", "made-up", "no header", [["Name", "Mail"], ["Ann", "ann@example.org"]])],
+                                    "brand string, sheet_id string, tab_title string, values array<array<string>>")
+    run.replace("tracker_export", live.unionByName(made_up.select(*live.columns)))
+    jobs.sync_mqls(spark, run.tables_dir, str(tmp_path), run)
+    [error] = VersionedTable(spark, os.path.join(str(tmp_path), "mql", "sheet_errors")).read().collect()
+    assert (error.sheet_id, error.row_count) == ("made-up", 2) and error.error
 
 
 def test_research_records_are_nested(spark, tables_root, tmp_path):
