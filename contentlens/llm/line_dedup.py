@@ -18,8 +18,8 @@ LEAST_CHARACTERS = 10
 SPREAD = 64  # groups of documents among which a frequent line is divided at first
 
 
-def _lines():
-    return F.split(F.coalesce("text", F.lit("")), "\n")
+def _lines(text="text"):
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def lower_ascii(text):
@@ -69,11 +69,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         bits = F.try_element_at("keep", F.floor(place / 64).cast("int"))
         return F.coalesce(F.getbit(bits, (place % 64).cast("int")) == 1, F.lit(True))
 
-    # The rows stay whole in a column of their own, so no name of theirs can clash.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"), F.xxhash64("text").alias("hashed"))
-    maps = line_bitmaps(docs)
-    joined = rows.join(maps, (F.col("row.doc_id") == F.col("doc_id")) & (F.col("hashed") == F.col("text_hash")), "left")
-    text = F.when(F.col("keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(_lines(), kept), "\n"))
-    added = {"n_lines": F.size(_lines()).cast("long"), "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long")}
-    own = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in added]
-    return joined.select(*own, *(value.alias(name) for name, value in added.items()))
+    # Columns are numbered for the join, so no name of theirs can clash.
+    own = {name: f"own_{i}" for i, name in enumerate(docs.columns)}
+    before = own["text"]
+    joined = docs.toDF(*own.values()).join(
+        line_bitmaps(docs), (F.col(own["doc_id"]) == F.col("doc_id")) & (F.xxhash64(before) == F.col("text_hash")), "left")
+    text = F.when(F.col("keep").isNull(), F.coalesce(before, F.lit(""))).otherwise(F.array_join(F.filter(_lines(before), kept), "\n"))
+    added = {"n_lines": F.size(_lines(before)).cast("long"), "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long")}
+    return joined.select(*((text if name == "text" else F.col(column)).alias(name) for name, column in own.items() if name not in added),
+                         *(value.alias(name) for name, value in added.items()))
