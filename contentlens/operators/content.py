@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contentlens import rules
 from contentlens.functions import category_by_pattern
-from contentlens.operators.metrics import greatest_title, search_totals, session_metrics, zero_fill
+from contentlens.operators.metrics import search_totals, session_metrics, zero_fill
 
 CONTENT_MEASURES = ("views", "sessions", "engaged", "impressions", "clicks", "position_sum")
 
@@ -44,8 +44,9 @@ def page_monthly(event_fact: DataFrame, search: DataFrame, axis: DataFrame) -> D
     page_keys = ["brand", "region", "category", "path"]
     hits = event_fact.where(F.col("path").isNotNull() & ~F.col("path").isin("", "/"))
     monthly_hits = session_metrics(hits, page_keys + ["month"], with_users=False)
-    pages = (monthly_hits.select(*page_keys).distinct()
-             .join(greatest_title(hits, page_keys), page_keys, "left"))
+    # The distinct titles give both the list of pages and each one's greatest title (null if none).
+    titles = hits.select(*page_keys, F.nullif(F.col("page_title"), F.lit("")).alias("title")).distinct()
+    pages = titles.groupBy(*page_keys).agg(F.max("title").alias("title"))
     totals = search_totals(axis_search(search, axis), ["brand", "region", "path", "month"])
     out = (pages.join(axis, "brand")
            .join(monthly_hits, page_keys + ["month"], "left")

@@ -149,3 +149,22 @@ def mql_first_leads(mqls: DataFrame, leads: DataFrame) -> DataFrame:
         "brand", "email", "company", "status", converted("status").alias("converted"), "leads",
         F.col("first.id").alias("lead_id"), F.col("first.received_at").alias("first_lead_at"),
         F.col("first.description").alias("description"), asset_type("first.description").alias("asset_type"), "last_lead_at")
+
+
+def account_interest(leads: DataFrame, mqls: DataFrame, brands: DataFrame) -> DataFrame:
+    """Companies by mail domain: people in leads and MQL records, what they asked for and what came of it.
+
+    Genuine leads with an address count; a brand's own domain is left out.
+    """
+    asked = leads.where((F.col("segment") == "Genuine") & (F.col("domain") != "")).select(
+        "brand", "domain", "email", asset_type("description").alias("asset_type"), "received_at",
+        F.lit(True).alias("is_lead"), F.lit(False).alias("is_converted"))
+    worked = mqls.select(
+        "brand", F.substring_index("email", "@", -1).alias("domain"), "email", F.lit(None).cast("string").alias("asset_type"),
+        F.lit(None).cast("timestamp").alias("received_at"), F.lit(False).alias("is_lead"), converted("status").alias("is_converted"))
+    return (asked.unionByName(worked).join(brands.select("brand", "domain"), ["brand", "domain"], "left_anti")
+            .groupBy("brand", "domain")
+            .agg(F.count_distinct("email").alias("people"), F.count_if("is_lead").alias("leads"),
+                 F.sort_array(F.collect_set("asset_type")).alias("asset_types"),
+                 F.min("received_at").alias("first_lead_at"), F.max("received_at").alias("last_lead_at"),
+                 F.count_if(~F.col("is_lead")).alias("mqls"), F.count_if("is_converted").alias("converted")))

@@ -9,6 +9,7 @@ shuffle) after aggregation; the kept sets hold at most ``k`` rows per scope.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -175,6 +176,26 @@ def optimization_actions(actions: DataFrame, k: int = rules.ACTION_TOP_K) -> Dat
     )
 
 
+def monthly_review(search: DataFrame, actions: DataFrame, month: date = rules.REVIEW_MONTH) -> DataFrame:
+    """Every page's search figures of ``month`` beside those of the month before.
+
+    ``play`` is the fix that the page was due for in all regions together (null if
+    none); ``actions`` holds the top fixes per scope, a bounded list.
+    """
+    current, previous = F.lit(month), F.add_months(F.lit(month), -1)
+    rows = search.where((F.col("data_date") >= previous) & (F.col("data_date") < F.add_months(current, 1))
+                        & F.col("path").isNotNull() & (F.col("path") != ""))
+    columns = ("impressions", "clicks", "sum_position")
+    sums = rows.groupBy("brand", "path").agg(*[
+        F.sum(F.when(F.col("month") == when, F.col(c)).otherwise(0)).alias(f"{name}_{c}")
+        for name, when in (("previous", previous), ("current", current)) for c in columns])
+    before, now = (weighted_position(f"{name}_sum_position", f"{name}_impressions") for name in ("previous", "current"))
+    due = actions.where(F.col("scope") == rules.ALL_SCOPE).select("brand", "path", "play")
+    return sums.join(F.broadcast(due), ["brand", "path"], "left").select(
+        "brand", "path", "previous_impressions", "current_impressions", "previous_clicks", "current_clicks",
+        before.alias("previous_position"), now.alias("current_position"), (before - now).alias("position_gain"), "play")
+
+
 def uplift_inventory(actions: DataFrame, brands: DataFrame) -> DataFrame:
     """Per brand and scope: eligible pages and summed uplift over all, top 10 and top 20.
 

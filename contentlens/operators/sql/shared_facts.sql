@@ -1,7 +1,7 @@
 -- Shared common table expressions: the event, search and site facts, the month axis,
 -- assistant attribution and the daily and monthly regional measures.
 ev AS (
-  SELECT brand,
+  SELECT brand, event_timestamp,
          strptime(event_date, '%Y%m%d')::DATE AS event_date,
          date_trunc('month', strptime(event_date, '%Y%m%d'))::DATE AS month,
          user_pseudo_id, event_name,

@@ -22,6 +22,7 @@ from contentlens.operators import (
     events,
     freshness,
     funnels,
+    journeys,
     keywords,
     leads,
     marts,
@@ -31,6 +32,7 @@ from contentlens.operators import (
     traffic,
     velocity,
 )
+from contentlens.session import stored
 from contentlens.sources import tables
 
 
@@ -116,6 +118,12 @@ class Reports:
     def top_pages(self) -> DataFrame:
         return content.top_pages(self.page_monthly)
 
+    @cached_property
+    def content_conversions(self) -> DataFrame:
+        hits = events.flatten_events(tables.scan_web_events(self.spark, self.tables_dir, self.since), keep=["event_timestamp"])
+        # Stored, since the running totals read the steps several times and the hits are far larger.
+        return journeys.content_conversions(stored(journeys.reader_steps(hits), "reader-steps"))
+
     @cached_property
     def monthly_overview(self) -> DataFrame:
         return traffic.monthly_overview(self.monthly, self.ai_region_monthly)
@@ -191,6 +199,10 @@ class Reports:
     def optimization_actions(self) -> DataFrame:
         return search.optimization_actions(self.ranked_actions)
 
+    @cached_property
+    def monthly_review(self) -> DataFrame:
+        return search.monthly_review(self.search, self.optimization_actions)
+
     @cached_property
     def uplift_inventory(self) -> DataFrame:
         return search.uplift_inventory(self.ranked_actions, self.brands_with_events)
@@ -289,6 +301,10 @@ class Reports:
     def mql_first_leads(self) -> DataFrame:
         return mql.mql_first_leads(self.mqls, self.leads)
 
+    @cached_property
+    def account_interest(self) -> DataFrame:
+        return mql.account_interest(self.leads, self.mqls, self.brands)
+
     @cached_property
     def mql_roster(self) -> DataFrame:
         return funnels.mql_roster(self.mqls)

@@ -356,3 +356,15 @@ def range_region_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarter_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether organic traffic reached each scenario's growth target over the quarter before."""
     return Reports(spark, tables_dir).quarter_review
+
+def content_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages readers saw before they converted, with each page's share of the credit."""
+    return Reports(spark, tables_dir).content_conversions
+
+def monthly_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every page's search figures moved since the month before, and the fix it was due for."""
+    return Reports(spark, tables_dir).monthly_review
+
+def account_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies behind the leads: people, what they asked for and what sales made of them."""
+    return Reports(spark, tables_dir).account_interest

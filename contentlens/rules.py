@@ -245,6 +245,7 @@ ARTICLE_PATH_REGEX = r"^/blog/[a-z]"
 BASELINE_MONTHS = 3
 # Search fix list: months the window totals are divided by, and thresholds.
 ACTION_MONTHS = 6
+REVIEW_MONTH = date(2026, 6, 1)
 ACTION_MIN_MONTHLY_IMPRESSIONS = 100
 ACTION_MAX_CTR = 0.03
 ACTION_MAX_POSITION = 20
