@@ -1,22 +1,22 @@
 """Text helpers: mail dates, visible page text, JSON spans.
 
 Mail dates and markup stripping are regular expressions evaluated in the JVM.
-Only HTML character-reference decoding and strict JSON validation run in
-Python, as Arrow-batched pandas UDFs over the already reduced text.
+Only strict JSON validation runs in Python, as an Arrow-batched pandas UDF
+over the already reduced text.
 """
 
 from __future__ import annotations
 
-import html
 import json
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType
 
 from contentlens.functions.columns import WHITESPACE_CLASS, col, collapse_whitespace
+from contentlens.functions.references import unescape_html
 
 # North American zone names a mail Date header may carry, with their UTC offsets.
 MAIL_ZONE_OFFSETS = (
@@ -42,13 +42,10 @@ def parse_mail_date(header: str | Column) -> Column:
     return F.coalesce(with_seconds, without_seconds)
 
 
-def _python_helpers():
-    """Per-row helpers defined locally so they are shipped to executors by value,
+def _python_helper():
+    """A per-row helper defined locally so it is shipped to executors by value,
     without requiring this package to be installed there."""
 
-    def unescape(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: html.unescape(t) if isinstance(t, str) and "&" in t else t)
-
     def json_object(texts: pd.Series) -> pd.Series:
         def check(text):
             if not isinstance(text, str):
@@ -59,18 +56,10 @@ def _python_helpers():
                 return False
         return texts.map(check)
 
-    return unescape, json_object
-
-
-_unescape, _json_object = _python_helpers()
-
-# Decode named and numeric HTML character references (HTML5 rules). Marked
-# nondeterministic only so the optimizer never copies this Python call into
-# pushed-down filters; each page is decoded exactly once per plan.
-unescape_html = pandas_udf(_unescape, StringType()).asNondeterministic()
+    return json_object
 
 # True when the whole text is one valid JSON object.
-is_json_object = pandas_udf(_json_object, BooleanType())
+is_json_object = pandas_udf(_python_helper(), BooleanType())
 
 
 def strip_markup(html_col: str | Column) -> Column:
