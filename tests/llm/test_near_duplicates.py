@@ -4,10 +4,12 @@ import re
 import string
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from contentlens.llm import near_duplicates
+from contentlens.llm.hashing import mix
 from contentlens.llm.near_duplicates import find_near_duplicates, link_members
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -63,6 +65,20 @@ def test_pairs_in_a_large_template_family(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in texts}
 
 
+def test_pairs_that_the_trees_miss(spark, monkeypatch):
+    """One tree parts a quarter of these pairs, whose members share 75 % of their shingles or a little more."""
+    monkeypatch.setattr(near_duplicates, "TREES", 1)
+    monkeypatch.setattr(near_duplicates, "NODE_MEMBERS", 6)
+    texts = {}
+    for pair in range(60):
+        common = " ".join(f"p{pair}x{i}" for i in range(64))
+        for one in range(2):
+            texts[2 * pair + one] = f"{common} {' '.join(f'p{pair}y{one}z{i}' for i in range(10))} "
+    usual = " ".join(f"u{i}" for i in range(10))
+    texts |= {200 + i: f"{usual} w{i % 9}" for i in range(30)}
+    check(find_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), texts)
+
+
 def test_odd_rows(spark, no_documents):
     assert find_near_duplicates(no_documents).collect() == []
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "A B C D E F"), (5, None)],
@@ -77,3 +93,22 @@ def test_links_within_a_node(sets):
     root = link_members([np.array(sorted(s), dtype=np.uint64) for s in sets])
     expected = plain_components(dict(enumerate(sets)))
     assert [expected[i] for i in range(len(sets))] == root.tolist()
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sets(st.integers(0, 200), min_size=1, max_size=150), min_size=2, max_size=6), st.integers(0, 9))
+def test_linked_sets_meet_and_are_not_ruled_out(sets, changed):
+    sets = [*sets, *(set(sorted(s)[changed:]) | {999} for s in sets if len(s) > changed)]
+    hashed = [np.sort(mix(np.array(sorted(s), dtype=np.uint64))) for s in sets]
+    levels = np.arange(1 << near_duplicates.COUNT_BITS).astype(np.uint8)
+    first = [near_duplicates.first_shingles(s, levels) for s in hashed]
+    rows = pd.DataFrame({"leaf": 7, "class_id": range(len(sets)), "component": range(len(sets)), "n_shingles": [len(s) for s in sets],
+                         "parities": [near_duplicates.parities(s).tobytes() for s in hashed]})
+    possible = near_duplicates.possible_links(rows).set_index("class_id")["leaf"]
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                small, large = sorted((a, b), key=lambda i: len(sets[i]))
+                nodes, core = first[small]
+                assert set(nodes[:core]) & set(first[large][0])
+                assert possible[a] == possible[b]
