@@ -112,3 +112,8 @@ def test_linked_sets_meet_and_are_not_ruled_out(sets, changed):
                 nodes, core = first[small]
                 assert set(nodes[:core]) & set(first[large][0])
                 assert possible[a] == possible[b]
+
+
+def test_shingle_counts_cover_every_text(documents, texts):
+    counts = near_duplicates._shingle_counts(documents.repartition(3))
+    assert counts.sum() == sum(len(plain_shingles(text)) for text in texts.values())
