@@ -36,3 +36,7 @@ def test_event_reports_need_no_expand_and_no_python(spark, tables_root, name):
     plan = physical_plan(spark, tables_root, name)
     assert "Expand" not in plan
     assert "EvalPython" not in plan
+
+
+def test_range_top_pages_builds_the_pages_once(spark, tables_root):
+    assert physical_plan(spark, tables_root, "range_top_pages").count("FileScan parquet") <= 6
