@@ -79,6 +79,23 @@ def test_pairs_that_the_trees_miss(spark, monkeypatch):
     check(find_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), texts)
 
 
+def test_only_texts_that_may_be_linked_are_moved(spark, monkeypatch):
+    """Each text shares half of its shingles with all others, so they meet in the trees, but only two are alike."""
+    moved = []
+
+    def counted(rows, compare, schema, in_leaves=near_duplicates._in_leaves):
+        if "text" in rows.columns or "shingles" in rows.columns:
+            moved.extend(r.class_id for r in rows.select("class_id").collect())
+        return in_leaves(rows, compare, schema)
+
+    monkeypatch.setattr(near_duplicates, "_in_leaves", counted)
+    usual = " ".join(f"u{i}" for i in range(60))
+    texts = {i: f"{usual} {' '.join(f'w{i}x{j}' for j in range(60))}" for i in range(30)}
+    texts[30] = f"{texts[7]} end"
+    check(find_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), texts)
+    assert sorted(moved) == [7, 30]
+
+
 def test_odd_rows(spark, no_documents):
     assert find_near_duplicates(no_documents).collect() == []
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "A B C D E F"), (5, None)],
