@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from contentlens.llm import toxicity
 from contentlens.llm.quality import score_quality, train_quality_model
 from contentlens.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -52,3 +53,20 @@ def test_without_labels(documents, no_documents, kind, train, score):
     assert scored.columns == [*documents.columns, "score"]
     assert {r.score for r in scored.collect()} == {0.5}
     assert score(no_documents, model).collect() == []
+
+
+def test_toxicity_is_learned_from_every_labelled_document(spark, monkeypatch):
+    """Each part is fitted on its own; together they have all documents, and the mean still tells the texts apart."""
+    monkeypatch.setattr(toxicity, "PART_DOCUMENTS", 300)
+    learned = spark.sparkContext.accumulator(0)
+
+    def counted(examples, labels, fit=toxicity.fit_ftrl):
+        learned.add(len(examples))
+        return fit(examples, labels)
+
+    monkeypatch.setattr(toxicity, "fit_ftrl", counted)
+    rows = spark.createDataFrame(made_up("toxic"), "doc_id long, text string, toxic int")
+    model = train_toxicity_model(rows.select("doc_id", "text"), rows.where("doc_id % 4 != 0").select("doc_id", "toxic"))
+    assert learned.value == 900
+    held_out = score_toxicity(rows.where("doc_id % 4 = 0"), model, "score").collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in held_out) >= 0.97 * len(held_out)
