@@ -24,6 +24,7 @@ from contentlens.functions import (
 from contentlens.functions.text import parse_mail_date, visible_text
 from contentlens.operators import (
     attribution,
+    content,
     events,
     freshness,
     funnels,
@@ -35,6 +36,7 @@ from contentlens.operators import (
     search,
     velocity,
 )
+from contentlens.plans import context
 
 
 def one_column(spark, values, name="v", dtype="string"):
@@ -198,6 +200,28 @@ def test_article_yield_median(spark):
     assert (got["MENA"]["median"], got["MENA"]["mean"], got["MENA"]["articles"]) == (0.0, 0.0, 0)
 
 
+def test_article_yield_reads_the_hits_once(spark, tmp_path):
+    made_up = spark.createDataFrame([_hit(1, "google", location="https://a.example/blog/a")], schemas.WEB_EVENTS)
+    made_up.write.parquet(str(tmp_path / "hits"))
+    fact = events.flatten_events(spark.read.parquet(str(tmp_path / "hits")))
+    plan = velocity.article_yield(fact, spark.createDataFrame([("a",)], "brand string"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_top_pages_have_sessions_counted_for_no_other_page(spark, tmp_path, monkeypatch):
+    # Twelve made-up articles; the n-th has n views.
+    rows = [_hit(i, "google", location=f"https://a.example/blog/p{n:02d}") for n in range(1, 13) for i in range(n)]
+    spark.createDataFrame(rows, schemas.WEB_EVENTS).write.parquet(str(tmp_path / "web_events.parquet"))
+    spark.createDataFrame([], schemas.SEARCH_URLS).write.parquet(str(tmp_path / "search_urls.parquet"))
+    counted = []
+    page_monthly = content.page_monthly
+    monkeypatch.setattr(content, "page_monthly", lambda *a: counted.append(page_monthly(*a)) or counted[-1])
+    got = context.Reports(spark, str(tmp_path)).top_pages.orderBy("rank").collect()
+    expected = [(rank, f"/blog/p{13 - rank:02d}", 13 - rank, 13 - rank) for rank in range(1, rules.TOP_PAGES_K + 1)]
+    assert [(r["rank"], r["path"], r["views"], r["sessions"]) for r in got] == expected
+    assert counted[0].count() == rules.TOP_PAGES_K
+
+
 def test_optimization_thresholds(spark):
     rows = [("a", date(2026, 1, 5), date(2026, 1, 1), "u", "/p1", "q", "usa", "USA", 6000, 60, 18000),
             ("a", date(2026, 1, 5), date(2026, 1, 1), "u", "/p2", "q", "usa", "USA", 599, 0, 0),

@@ -151,6 +151,10 @@ def test_dashboard_sizes_match_reports_and_documents_hold_sections(spark, tables
         assert list(doc["errors"] or []) == []
 
 
+def test_every_dashboard_section_is_stored_once():
+    assert sorted(s for step in jobs.SECTION_STEPS for s in step) == sorted(jobs.DASHBOARD_SECTIONS)
+
+
 def _copied_tables(tables_root, target, without=()):
     """The smallest tables as links in a new folder, but for those named."""
     for name in os.listdir(os.path.join(tables_root, "sf0.001")):
