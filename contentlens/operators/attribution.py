@@ -54,15 +54,18 @@ def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.A
     session_labels = (session_labels.join(huge, ["brand", "session"], "left")
                       .withColumn("salt", F.explode(F.when(F.col("huge"), every_salt).otherwise(F.array(F.lit(0).cast("bigint")))))
                       .drop("huge"))
-    # Hits are dealt by their place in the input: a client may repeat one and the same hit.
-    salt = F.when(F.col("huge"), F.pmod(F.monotonically_increasing_id(), F.lit(SESSION_SALTS))).otherwise(F.lit(0)).cast("bigint")
-    in_sessions = (event_fact.where(F.col("session").isNotNull())
-                   .drop("assistant").join(huge, ["brand", "session"], "left").withColumn("salt", salt).drop("huge")
-                   # Few sessions have a label: a hash of them spares sorting all hits.
-                   .join(session_labels.hint("shuffle_hash"), ["brand", "session", "salt"])
-                   .withColumnRenamed("label", "assistant"))
-    loose = event_fact.where(F.col("session").isNull() & F.col("assistant").isNotNull())
-    return in_sessions.select(*ATTRIBUTED_COLUMNS).unionByName(loose.select(*ATTRIBUTED_COLUMNS))
+    # Hits are dealt by their place in the input: a client may repeat one and the same hit. Those without
+    # a session have no label to meet and go anywhere.
+    place = F.monotonically_increasing_id()
+    salt = (F.when(F.col("session").isNull(), place).when(F.col("huge"), F.pmod(place, F.lit(SESSION_SALTS)))
+            .otherwise(F.lit(0)).cast("bigint"))
+    own_label = F.when(F.col("session").isNull(), F.col("assistant"))
+    hits = (event_fact.where(F.col("session").isNotNull() | F.col("assistant").isNotNull())
+            .withColumn("assistant", own_label).join(huge, ["brand", "session"], "left").withColumn("salt", salt).drop("huge")
+            # Few sessions have a label: a hash of them spares sorting all hits.
+            .join(session_labels.hint("shuffle_hash"), ["brand", "session", "salt"], "left")
+            .withColumn("assistant", F.coalesce("label", "assistant")))
+    return hits.where(F.col("assistant").isNotNull()).select(*ATTRIBUTED_COLUMNS)
 
 
 def _sessions_by_assistant(attributed: DataFrame, keys: list[str]) -> DataFrame:
@@ -88,19 +91,25 @@ def ai_daily(attributed: DataFrame, daily: DataFrame) -> DataFrame:
     return out.select("brand", "scope", "date", *ASSISTANT_COLUMNS, "total")
 
 
-def ai_months(attributed: DataFrame) -> DataFrame:
-    """Per brand, months with at least one attributed hit."""
-    return attributed.select("brand", "month").distinct()
+def ai_months(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per brand, months with at least one attributed hit, with their ``counts`` as a map from the ``keys``.
+
+    The months come from the counts, so the hits are not read again for them.
+    Counts without a brand or month are not shown.
+    """
+    measures = [c for c in counts.columns if c not in ("brand", "month", *keys)]
+    entry = F.when(F.col("brand").isNotNull() & F.col("month").isNotNull(),
+                   F.struct(F.struct(*keys).alias("key"), F.struct(*measures).alias("value")))
+    return counts.groupBy("brand", "month").agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
 
 
 def ai_source_monthly(attributed: DataFrame) -> DataFrame:
     """Sessions per brand, scope, month and assistant, zero-filled over the AI months."""
-    counts = (attributed.where(F.col("session").isNotNull())
-              .groupBy("brand", "region", "month", "assistant")
-              .agg(F.count_distinct("session").alias("sessions")))
-    spine = with_regions(ai_months(attributed))
+    counts = attributed.groupBy("brand", "region", "month", "assistant").agg(F.count_distinct("session").alias("sessions"))
+    spine = with_regions(ai_months(counts, ["region", "assistant"]))
     spine = with_regions(spine, name="assistant", regions=rules.ASSISTANTS)
-    regional = zero_fill(spine.join(counts, ["brand", "region", "month", "assistant"], "left"), ["sessions"])
+    found = F.try_element_at("counts", F.struct("region", "assistant"))
+    regional = zero_fill(spine.select("brand", "region", "month", "assistant", found["sessions"].alias("sessions")), ["sessions"])
     out = add_all_scope(regional, ["brand", "month", "assistant"], ["sessions"])
     return out.select("brand", "scope", "month", "assistant", F.col("sessions").cast("bigint"))
 
@@ -110,8 +119,10 @@ def ai_region_monthly(attributed: DataFrame) -> DataFrame:
     counts = attributed.groupBy("brand", "region", "month").agg(
         F.count_distinct("session").alias("sessions"),
         F.count_if(F.col("event_name").isin(*rules.V2_CONVERSION_EVENTS)).alias("conversions"))
-    spine = with_regions(ai_months(attributed))
-    out = zero_fill(spine.join(counts, ["brand", "region", "month"], "left"), ["sessions", "conversions"])
+    found = F.try_element_at("counts", F.struct("region"))
+    spine = with_regions(ai_months(counts, ["region"]))
+    out = zero_fill(spine.select("brand", "region", "month", found["sessions"].alias("sessions"),
+                                 found["conversions"].alias("conversions")), ["sessions", "conversions"])
     return out.select("brand", "region", "month", F.col("sessions").cast("bigint"),
                       F.col("conversions").cast("bigint"))
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from contentlens.operators.attribution import attribute_ai_sessions, huge_sessions
+from contentlens import rules
+from contentlens.operators.attribution import ai_region_monthly, ai_source_monthly, attribute_ai_sessions, huge_sessions
 
 COLUMNS = {"event_date": "date'2026-02-01'", "month": "date'2026-02-01'", "region": "'USA'", "category": "'Blog'", "path": "'/a'"}
 
@@ -34,3 +35,27 @@ def test_repeats_of_one_hit_are_spread(spark):
     finally:
         for name, value in kept.items():
             spark.conf.set(name, value)
+
+
+def test_months_are_filled_from_the_counts(spark):
+    rows = [("b", "s1", "USA", "2026-01-01", "Claude", "form_submit"), ("b", None, "MENA", "2026-01-01", "Gemini", "form_submit"),
+            ("b", "s1", "USA", "2026-01-01", "Claude", "form_submit"), (None, None, "USA", "2026-02-01", "Claude", "form_submit"),
+            ("b", "s2", None, "2026-03-01", "Claude", "page_view"), ("b", "s3", "USA", None, "Claude", "form_submit")]
+    hits = spark.createDataFrame(rows, "brand string, session string, region string, month string, assistant string, event_name string")
+    hits = hits.withColumn("month", F.col("month").cast("date"))
+    found = {(r["brand"], r["region"], str(r["month"])): (r["sessions"], r["conversions"]) for r in ai_region_monthly(hits).collect()}
+    # A month has a row for every region; hits without a brand or month only show that there were some.
+    months = [("b", "2026-01-01"), (None, "2026-02-01"), ("b", "2026-03-01"), ("b", "None")]
+    assert found == ({(brand, region, month): (0, 0) for brand, month in months for region in rules.REGIONS}
+                     | {("b", "USA", "2026-01-01"): (1, 2), ("b", "MENA", "2026-01-01"): (0, 1)})
+    sources = ai_source_monthly(hits)
+    assert sources.count() == len(months) * len(rules.SCOPES) * len(rules.ASSISTANTS)
+    assert sorted((r["scope"], str(r["month"]), r["assistant"], r["sessions"]) for r in sources.where("sessions > 0").collect()) == [
+        ("All", "2026-01-01", "Claude", 1), ("USA", "2026-01-01", "Claude", 1)]
+
+
+def test_hits_without_a_session_or_brand_keep_their_own_label(spark):
+    rows = [(None, None, "Claude"), (None, "s1", "Claude"), ("b", None, "Gemini"), ("b", None, None), ("b", "s1", None), ("b", "s1", "Other")]
+    found = attribute_ai_sessions(spark.createDataFrame(rows, "brand string, session string, assistant string")
+                                  .selectExpr("*", "'page_view' AS event_name", *(f"{value} AS {name}" for name, value in COLUMNS.items())))
+    assert {(r["brand"], r["session"], r["assistant"]) for r in found.collect()} == {(None, None, "Claude"), ("b", None, "Gemini")}

@@ -40,3 +40,8 @@ def test_event_reports_need_no_expand_and_no_python(spark, tables_root, name):
 
 def test_range_top_pages_builds_the_pages_once(spark, tables_root):
     assert physical_plan(spark, tables_root, "range_top_pages").count("FileScan parquet") <= 6
+
+
+def test_assistant_months_do_not_attribute_the_hits_again(spark, tables_root):
+    # The hits, their labels and, for either side, the huge sessions, which a run finds once.
+    assert physical_plan(spark, tables_root, "ai_region_monthly").count("FileScan parquet") <= 4
