refresh_all: flatten the hits once for the marts and the dashboard

Symptom: A whole refresh read and flattened the analytics hits twice, built the market pages twice, and stored leads, MQL records and hits a second time for the dashboard.
Evidence: Spark's event log over 1.5 million hits shows two scans of web_events (3.03 million rows) and 21 scans of the flattened hits. The two flattening stages were the dearest of the run over 0.2 million hits.
Fix: The steps share one set of facts. The dashboard reads what the marts, the lead table and the record table already hold, and the market pages are stored once for the categories and the top pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3186 -> 2542 s, shuffle 5.41 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.99 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 9610 -> 7669 s, shuffle 32.55 -> 26.03 GB, spill 0.00 -> 0.00 GB, read 36.50 -> 25.94 GB, longest task 62 -> 66 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2914 -> 2543 s, shuffle 5.42 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.09 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -63,6 +63,10 @@ class Reports:
         self._overrides[name] = df
         self.__dict__[name] = df
 
+    def replaced(self, name: str) -> bool:
+        """Whether :meth:`replace` has given a frame for ``name``."""
+        return name in self._overrides
+
     @cached_property
     def brands(self) -> DataFrame:
         return self.table("brands")

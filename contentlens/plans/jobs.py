@@ -81,15 +81,18 @@ def _target(spark: SparkSession, tables_dir: str, target_dir: str | None, job: s
     return (target_dir or output_root(spark, tables_dir)).rstrip("/") + "/" + job
 
 
-def refresh_traffic_marts(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+def refresh_traffic_marts(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+                          reports: Reports | None = None) -> DataFrame:
     """Rebuild the five v1 marts, each replaced whole, and report their row counts.
 
     The counts are read back from the stored tables; a rerun on the same
-    input writes the same tables.
+    input writes the same tables. ``reports`` has the stored hits afterwards.
     """
     root = _target(spark, tables_dir, target_dir, "marts")
-    reports = Reports(spark, tables_dir)
+    reports = reports or Reports(spark, tables_dir)
     reports.replace("event_fact", stored(reports.event_fact, "event-fact"))
+    # Stored, since the categories and the top pages both read the pages and the hits are far larger.
+    reports.replace("market_pages", stored(reports.market_pages, "market-pages"))
     counts = []
     for mart, report in MART_TABLES:
         path = replace_table(getattr(reports, report), f"{root}/{mart}")
@@ -137,7 +140,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
     the brand's label, domain, as-of time and section errors, and replace the
     stored documents whole. Lead sections are empty for brands without inbound
     mail; brands missing from the registry get no document. Every document has
-    every section as a list in order, an empty one for a failed section.
+    every section as a list in order, an empty one for a failed section. Facts
+    that were replaced in ``reports`` are read as they are, not stored again.
     """
     root = _target(spark, tables_dir, target_dir, "dashboard")
     reports = reports or Reports(spark, tables_dir)
@@ -146,7 +150,8 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, target_dir: str | No
         return stored(getattr(reports, fact).drop(*UNSHOWN_COLUMNS.get(fact, ())), fact.replace("_", "-"))
 
     for step in FACT_STEPS:
-        for fact, result in _side_by_side(step, store_fact).items():
+        missing = [fact for fact in step if not reports.replaced(fact)]
+        for fact, result in _side_by_side(missing, store_fact).items():
             if not isinstance(result, Exception):  # else the sections that need this fact will fail, and only they
                 reports.replace(fact, result)
     brands = reports.brands.select("brand", "label", "domain", "inbound")
@@ -294,14 +299,14 @@ def keyword_research_records(spark: SparkSession, tables_dir: str, target_dir: s
 def refresh_all(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Run the whole refresh: market marts, leads, MQL records and dashboard documents.
 
-    The later steps use the leads and records that the earlier ones stored. A
+    The later steps use the hits, leads and records that the earlier ones stored. A
     step that fails does not stop the next. Returns one row per step and stores
     each step's latest status with the time of its last success.
     """
     reports = Reports(spark, tables_dir)
 
     def traffic() -> int:
-        return refresh_traffic_marts(spark, tables_dir, target_dir).agg(F.sum("rows_written")).first()[0]
+        return refresh_traffic_marts(spark, tables_dir, target_dir, reports).agg(F.sum("rows_written")).first()[0]
 
     def inbound() -> int:
         reports.replace("leads", lead_ingest(spark, tables_dir, target_dir))

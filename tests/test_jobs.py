@@ -198,8 +198,12 @@ def test_mql_sync_rerun_keeps_first_times(spark, tables_root, tmp_path):
     assert first and {(r["brand"], r["email"]): r["created_at"] for r in again} == times
 
 
-def test_refresh_all_reports_every_step(spark, tables_root, tmp_path):
+def test_refresh_all_reports_every_step(spark, tables_root, tmp_path, monkeypatch):
     path = os.path.join(tables_root, "sf0.001")
+    names, store = [], jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, name: names.append(name) or store(df, name))
     rows = [tuple(r) for r in jobs.refresh_all(spark, path, str(tmp_path)).orderBy("step_no").collect()]
     assert [r[:3] for r in rows] == [(1, "traffic", "ok"), (2, "inbound", "ok"), (3, "mql", "ok"), (4, "dashboard", "ok")]
     assert rows[1][3] == reports.inbound_leads(spark, path).count() and rows[3][3] == 4
+    # The hits are flattened once for marts and dashboard; leads and records are read from their tables.
+    assert sorted(names) == ["attributed", "event-fact", "market-pages", "page-search", "ranked-actions"]
