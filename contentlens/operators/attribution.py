@@ -23,6 +23,7 @@ HUGE_SHARE = 1 / HUGE_SESSIONS
 SESSION_SALTS = 16      # tasks that share a huge session
 ATTRIBUTED_COLUMNS = ("brand", "session", "event_date", "month", "region", "category", "path",
                       "event_name", "assistant")
+SESSION_MONTH_COLUMNS = ("brand", "session", "month", "region", "assistant", "conversions")
 
 
 def huge_sessions(event_fact: DataFrame) -> DataFrame:
@@ -33,10 +34,18 @@ def huge_sessions(event_fact: DataFrame) -> DataFrame:
             .where(F.col("top.count") >= F.col("hits") * HUGE_SHARE).select("brand", F.col("top.item").alias("session")))
 
 
-def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.ASSISTANTS) -> DataFrame:
+def session_months(event_fact: DataFrame) -> DataFrame:
+    """Hits counted per session, region, month and own assistant: all that monthly reports need, in far fewer rows."""
+    return event_fact.groupBy("brand", "session", "month", "region", "assistant").agg(
+        F.count_if(F.col("event_name").isin(*rules.V2_CONVERSION_EVENTS)).alias("conversions"))
+
+
+def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.ASSISTANTS,
+                          columns: Sequence[str] = ATTRIBUTED_COLUMNS) -> DataFrame:
     """Every hit of an assistant-referred session, labelled with that session's assistant.
 
-    ``labels`` lists every label the ``assistant`` column can hold.
+    ``labels`` lists every label the ``assistant`` column can hold. With
+    :data:`SESSION_MONTH_COLUMNS` as ``columns`` it labels :func:`session_months` instead of hits.
     """
     # Labels are ranked alphabetically as integers so the per-session maximum is a
     # hash aggregate (a string maximum would force a sort-based aggregate over all hits).
@@ -65,7 +74,7 @@ def attribute_ai_sessions(event_fact: DataFrame, labels: Sequence[str] = rules.A
             # Few sessions have a label: a hash of them spares sorting all hits.
             .join(session_labels.hint("shuffle_hash"), ["brand", "session", "salt"], "left")
             .withColumn("assistant", F.coalesce("label", "assistant")))
-    return hits.where(F.col("assistant").isNotNull()).select(*ATTRIBUTED_COLUMNS)
+    return hits.where(F.col("assistant").isNotNull()).select(*columns)
 
 
 def _sessions_by_assistant(attributed: DataFrame, keys: list[str]) -> DataFrame:
@@ -115,10 +124,11 @@ def ai_source_monthly(attributed: DataFrame) -> DataFrame:
 
 
 def ai_region_monthly(attributed: DataFrame) -> DataFrame:
-    """Assistant sessions and their form submissions per brand, region and AI month."""
+    """Assistant sessions and their form submissions per brand, region and AI month, from hits or :func:`session_months`."""
+    counted = "conversions" in attributed.columns
     counts = attributed.groupBy("brand", "region", "month").agg(
         F.count_distinct("session").alias("sessions"),
-        F.count_if(F.col("event_name").isin(*rules.V2_CONVERSION_EVENTS)).alias("conversions"))
+        (F.sum("conversions") if counted else F.count_if(F.col("event_name").isin(*rules.V2_CONVERSION_EVENTS))).alias("conversions"))
     found = F.try_element_at("counts", F.struct("region"))
     spine = with_regions(ai_months(counts, ["region"]))
     out = zero_fill(spine.select("brand", "region", "month", found["sessions"].alias("sessions"),

@@ -160,7 +160,12 @@ class Reports:
 
     @cached_property
     def ai_region_monthly(self) -> DataFrame:
-        return attribution.ai_region_monthly(self.attributed)
+        if self.replaced("attributed"):
+            return attribution.ai_region_monthly(self.attributed)
+        # Stored, since the labels, the huge sessions and the counts all read the sessions and the hits are far larger.
+        months = stored(attribution.session_months(self.event_fact), "session-months")
+        return attribution.ai_region_monthly(
+            attribution.attribute_ai_sessions(months, columns=attribution.SESSION_MONTH_COLUMNS))
 
     @cached_property
     def ai_sources_by_region(self) -> DataFrame:

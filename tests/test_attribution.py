@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from contentlens import rules
-from contentlens.operators.attribution import ai_region_monthly, ai_source_monthly, attribute_ai_sessions, huge_sessions
+from contentlens.operators.attribution import (
+    SESSION_MONTH_COLUMNS,
+    ai_region_monthly,
+    ai_source_monthly,
+    attribute_ai_sessions,
+    huge_sessions,
+    session_months,
+)
 
 COLUMNS = {"event_date": "date'2026-02-01'", "month": "date'2026-02-01'", "region": "'USA'", "category": "'Blog'", "path": "'/a'"}
 
@@ -59,3 +66,19 @@ def test_hits_without_a_session_or_brand_keep_their_own_label(spark):
     found = attribute_ai_sessions(spark.createDataFrame(rows, "brand string, session string, assistant string")
                                   .selectExpr("*", "'page_view' AS event_name", *(f"{value} AS {name}" for name, value in COLUMNS.items())))
     assert {(r["brand"], r["session"], r["assistant"]) for r in found.collect()} == {(None, None, "Claude"), ("b", None, "Gemini")}
+
+
+def test_session_months_give_the_same_counts_as_hits(spark):
+    rows = [("b", "s1", "USA", "2026-01-01", "Claude", "form_submit"), ("b", "s1", "USA", "2026-01-01", "Claude", "form_submit"),
+            ("b", "s1", "MENA", "2026-02-01", None, "form_submit"), ("b", "s1", "USA", "2026-01-01", "Gemini", "page_view"),
+            ("b", "s2", "USA", "2026-01-01", None, "form_submit"), ("b", None, "USA", "2026-01-01", "Claude", "form_submit"),
+            ("b", None, "USA", "2026-01-01", "Claude", "form_submit"), ("b", None, "USA", "2026-01-01", None, "form_submit"),
+            (None, "s3", "USA", "2026-01-01", "Claude", "form_submit"), (None, None, "USA", "2026-03-01", "Claude", None),
+            ("b", "s4", None, "2026-04-01", "Claude", None), ("b", "s4", "USA", None, "Claude", "form_submit"), ("c", "s5", "USA", "2026-01-01", "Other", "form_submit")]
+    hits = spark.createDataFrame(rows, "brand string, session string, region string, month string, assistant string, event_name string")
+    hits = hits.selectExpr("* EXCEPT (month)", "CAST(month AS date) AS month", *(f"{COLUMNS[c]} AS {c}" for c in ("event_date", "category", "path")))
+    expected = ai_region_monthly(attribute_ai_sessions(hits)).collect()
+    found = ai_region_monthly(attribute_ai_sessions(session_months(hits), columns=SESSION_MONTH_COLUMNS)).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    counts = {(r["brand"], r["region"], str(r["month"])): (r["sessions"], r["conversions"]) for r in found if r["conversions"]}
+    assert counts == {("b", "USA", "2026-01-01"): (1, 4), ("b", "MENA", "2026-02-01"): (1, 1)}

@@ -44,4 +44,7 @@ def test_range_top_pages_builds_the_pages_once(spark, tables_root):
 
 def test_assistant_months_do_not_attribute_the_hits_again(spark, tables_root):
     # The hits, their labels and, for either side, the huge sessions, which a run finds once.
-    assert physical_plan(spark, tables_root, "ai_region_monthly").count("FileScan parquet") <= 4
+    plan = physical_plan(spark, tables_root, "ai_region_monthly")
+    assert plan.count("FileScan parquet") <= 4
+    # They all read the stored sessions: only storing these reads the hits.
+    assert "event_params" not in plan
