@@ -17,14 +17,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+@lru_cache(maxsize=16)
 def numbers(count: int, seed: int) -> np.ndarray:
-    """``count`` fixed pseudo-random odd numbers, the same on every machine."""
-    return mix(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
+    """``count`` fixed pseudo-random odd numbers, the same on every machine; all callers share the array."""
+    found = mix(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
+    found.flags.writeable = False
+    return found
 
 
 def byte_codes(separators: bytes) -> np.ndarray:
     """A random value for each byte, one for both cases of A-Z, and 0 for separators."""
-    codes = numbers(256, seed=1)
+    codes = numbers(256, seed=1).copy()
     codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
     codes[list(separators)] = 0
     return codes
@@ -59,11 +62,11 @@ def word_hashes(text: str, codes: np.ndarray) -> np.ndarray:
             values, inside = values[:gaps[-1] + 1], inside[:gaps[-1] + 1]
         start += len(values)
         forward, backward = _powers(max(step, PIECE_BYTES))
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * forward[:len(values)], out=sums[1:])
-        first, last = edges[::2], edges[1::2]
-        found.append((sums[last] - sums[first]) * backward[first])
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        first = np.flatnonzero(starts)
+        if len(first):  # separators count nothing, so a word's sum may run on to the next word
+            found.append(np.add.reduceat(values * forward[:len(values)], first) * backward[first])
         step = PIECE_BYTES
     return mix(np.concatenate(found)) if found else np.empty(0, dtype=np.uint64)
 
